@@ -61,7 +61,12 @@ def classify_batch(batch: DataFrame, table: DataFrame) -> DataFrame:
                          *[field_ok(f).alias(f"_ok_{f}") for f in CHECKED_CALL_FIELDS])
     keys = _batch_keys(batch).where(F.col("call_id").isNotNull()).join(
         _table_keys(table), "call_id", "left")
-    judged = typed.join(keys, "call_id", "left")
+    # Rows without a key skip the join: in a shuffle they would all hash to one task.
+    keyed = typed.where(F.col("call_id").isNotNull()).join(keys, "call_id", "left")
+    keyless = (typed.where(F.col("call_id").isNull())
+               .withColumn("n_batch_rows", F.lit(None).cast("bigint"))
+               .withColumn("in_table", F.lit(None).cast("boolean")))
+    judged = keyed.unionByName(keyless)
     reasons = F.array_compact(F.array(
         F.when(F.col("call_id").isNull(), F.lit("null_key")),
         F.when(F.col("n_batch_rows") > 1, F.lit("duplicate_in_batch")),

@@ -2,8 +2,8 @@
 
 Per-client results use aggregates (``max`` of a struct) where one row per
 client is wanted.  Where every call needs its neighbour in the client's
-sequence (previous call, next call), the sequence is cut into hourly buckets:
-the window runs per (client, hour), and each bucket receives one sentinel
+sequence (previous call, next call), the sequence is cut into one-minute
+buckets: the window runs per (client, minute), and each bucket receives one sentinel
 row carrying the boundary value of the neighbouring non-empty bucket.  A
 switchboard number that makes a large share of all calls is therefore
 spread over many window partitions instead of one task.
@@ -158,7 +158,7 @@ ORDER BY n_calls DESC, client_id LIMIT 50
 
 def _timed_calls(calls: DataFrame) -> DataFrame:
     return (calls.where(F.col("client_id").isNotNull() & F.col("call_time").isNotNull())
-            .withColumn("_bucket", F.date_trunc("hour", "call_time")))
+            .withColumn("_bucket", F.date_trunc("minute", "call_time")))
 
 
 def _bucket_neighbours(timed: DataFrame) -> DataFrame:

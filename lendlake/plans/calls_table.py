@@ -23,6 +23,7 @@ from lendlake.operators.call_loading import classify_batch
 from lendlake.functions.convert import CHECKED_CALL_FIELDS, field_ok, typed_call_columns
 from lendlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA
 from lendlake.sinks.files import write_parquet
+from lendlake.sources.files import read_csv_text
 
 
 def _commits(path: str) -> str:
@@ -96,6 +97,17 @@ def import_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
     return {"version": version, "staged": staged}
 
 
+def import_call_csv(spark: SparkSession, csv_path: str, path: str, quarantine: str) -> dict:
+    """Load a headed call CSV (every field read as text) into the table at ``path``.
+
+    The header must name the nine call columns in order.  Quoted fields may
+    hold commas, doubled quotes and line breaks; text is kept exactly,
+    spaces included.  See ``import_call_batch`` for the checks.
+    """
+    batch = read_csv_text(spark, csv_path, CALL_COLUMNS)
+    return import_call_batch(spark, batch, path, quarantine)
+
+
 def upsert_call_batch(spark: SparkSession, batch: DataFrame, path: str, quarantine: str) -> str:
     """Merge a raw batch into the table: replace existing calls, add new ones, in one commit.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.convert import typed_application_column
 from lendlake.functions.payload import decode_utf8
 from lendlake.operators.applications import daily_region_summary
 from lendlake.operators.messages import flatten_loan_messages, flatten_text_lines, rejected_lines
@@ -19,7 +20,7 @@ from lendlake.sinks.files import (
     write_parquet_replacing_partitions,
 )
 from lendlake.sinks.kafka import publish
-from lendlake.sources.files import read_csv_inferred, read_csv_typed, read_text_lines
+from lendlake.sources.files import read_csv_inferred, read_csv_text, read_csv_typed, read_text_lines
 from lendlake.sources.kafka import read_kafka_batch
 
 
@@ -93,11 +94,13 @@ def export_loan_messages(apps: DataFrame, output_dir: str) -> None:
 def export_applications_partitioned(apps: DataFrame, output_dir: str) -> DataFrame:
     """Write rows partitioned by event_date, replacing only the dates present in ``apps``.
 
-    Rows with a null event_time go to the null-date partition.  Rows are
-    clustered by date before the write so each task writes few files.
+    Rows with a null event_time go to the null-date partition.  There is no
+    shuffle by date: a date can hold a large share of all rows, so every
+    task writes the dates it holds (Spark sorts each task's rows by date and
+    keeps one file open at a time).
     """
     with_date = apps.select(*APPLICATION_COLUMNS, F.to_date("event_time").alias("event_date"))
-    write_parquet_replacing_partitions(with_date.repartition("event_date"), output_dir, ["event_date"])
+    write_parquet_replacing_partitions(with_date, output_dir, ["event_date"])
     return with_date
 
 
@@ -145,5 +148,32 @@ __all__ = [
     "run_daily_region_summary", "run_flatten_loan_messages", "encode_loan_messages",
     "export_loan_messages", "export_applications_partitioned", "export_calls_csv", "calls_as_text",
     "write_deduplicated_applications", "publish_loan_messages", "quarantine_records",
-    "read_csv_typed",
+    "read_csv_typed", "load_applications_csv", "value_misfits",
 ]
+
+
+# ---------------------------------------------------------------- typed application load
+
+def load_applications_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load headed application CSV files with the declared 14-column schema.
+
+    Every file's header must name the declared columns in order; a file
+    whose header differs fails the load (``HeaderMismatchError`` for the
+    first file, a job failure for any other).  Fields are read as text and
+    converted by the declared types; a value that does not fit becomes null
+    and its column name is listed in ``bad_fields`` (empty when the row
+    fits).  Nothing is dropped: one output row per data line.
+    """
+    text = read_csv_text(spark, path, APPLICATION_COLUMNS)
+    converted = [typed_application_column(f.name, f.dataType.simpleString())
+                 for f in APPLICATIONS_SCHEMA.fields]
+    bad = F.array_compact(F.array(*[F.when(~ok, F.lit(f.name))
+                                    for f, (_, ok) in zip(APPLICATIONS_SCHEMA.fields, converted)]))
+    return text.select(*[value.alias(f.name) for f, (value, _) in zip(APPLICATIONS_SCHEMA.fields, converted)],
+                       bad.alias("bad_fields"))
+
+
+def value_misfits(loaded: DataFrame) -> DataFrame:
+    """One row per (application, column) whose text did not fit its declared type."""
+    return (loaded.where(F.size("bad_fields") > 0)
+            .select("application_id", "event_time", F.explode("bad_fields").alias("column_name")))

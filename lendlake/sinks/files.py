@@ -61,13 +61,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
     Times as yyyy-MM-dd HH:mm:ss, booleans lower-case, null as an empty field.
     Fields holding commas, quotes or line breaks are quoted, with quotes
-    doubled inside them.
+    doubled inside them.  Leading and trailing spaces are kept as they are.
     """
     (df.write.mode(mode)
      .option("header", True)
      .option("sep", ",")
      .option("quote", '"')
      .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", CSV_TIME_FORMAT)
      .option("timestampFormat", CSV_TIME_FORMAT)
      .option("nullValue", "")
@@ -78,6 +80,7 @@ def read_written_csv(spark, path: str, schema) -> DataFrame:
     """Read a folder written by ``write_csv`` back with the same conventions."""
     return (spark.read.schema(schema)
             .option("header", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True)
             .csv(path))
 

@@ -23,13 +23,18 @@ def read_csv_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
-                   sep: str = ",", check_header: bool = True) -> DataFrame:
+                   sep: str = ",", check_header: bool = True, multi_line: bool = False) -> DataFrame:
     """Headed CSV read with a declared schema.
 
-    The header must name the declared columns in order, otherwise
-    ``HeaderMismatchError`` is raised before any data is read.  Values that do
-    not fit their type become null (permissive mode); use a text read plus
-    explicit checks where such values must be reported.
+    The header must name the declared columns in order.  The first file's
+    header is checked on the driver, so a wrong file fails before any data is
+    read (``HeaderMismatchError``); with ``enforceSchema`` off, Spark checks
+    the header of every other file in the task that reads it and fails the
+    job on a mismatch.  Values that do not fit their type become null
+    (permissive mode); use a text read plus explicit checks where such values
+    must be reported.  Quoted fields use doubled quotes inside; spaces around
+    values are kept.  ``multi_line`` allows line breaks inside quoted fields,
+    at the cost of reading each file in one task.
     """
     if check_header:
         header = read_csv_header(spark, path)
@@ -38,6 +43,9 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
             raise HeaderMismatchError(f"header {header} does not match {expected}")
     return (spark.read.schema(schema)
             .option("header", True).option("sep", sep)
+            .option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("multiLine", multi_line)
             .option("enforceSchema", False)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
             .option("mode", "PERMISSIVE")
@@ -45,10 +53,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...],
-                  sep: str = ",") -> DataFrame:
+                  sep: str = ",", multi_line: bool = True) -> DataFrame:
     """Headed CSV with every declared column read as text; the header must match."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return read_csv_typed(spark, path, schema, sep=sep)
+    return read_csv_typed(spark, path, schema, sep=sep, multi_line=multi_line)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
