@@ -192,12 +192,18 @@ def approved_with_open_documents(records: DataFrame) -> DataFrame:
                     n_unverified.cast("int").alias("n_unverified")))
 
 
+_LEAF_FIELDS = ("application_id", "customer.customer_id", "customer.region", "loan.amount",
+                "loan.term_months", "scoring.score", "scoring.risk_level", "documents",
+                "decision_status", "submitted_at")
+
+
 def missing_verified_passport(records: DataFrame) -> DataFrame:
     """Readable messages with no verified passport among their documents."""
     parsed = parse_records(records, keep=("partition", "offset"))
     docs = F.col("msg.documents")
+    # Readable: some leaf field parsed (a struct given a wrong JSON type parses to a struct of nulls).
     readable = F.lit(False)
-    for f in MESSAGE_FIELDS:
+    for f in _LEAF_FIELDS:
         readable = readable | F.col(f"msg.{f}").isNotNull()
     has_verified = F.coalesce(F.exists(docs, lambda d: (d["type"] == "passport")
                                        & (d["status"] == "verified")), F.lit(False))

@@ -31,8 +31,15 @@ def canon(v):
     return v
 
 
+def _round_float(x: float, digits: int):
+    """Whole numbers stay exact; other floats keep ``digits`` significant digits."""
+    if x.is_integer() and abs(x) < 2 ** 53:
+        return x
+    return float(f"{x:.{digits}g}")
+
+
 def _rounded(row, digits=9):
-    return tuple(round(x, digits) if isinstance(x, float) else x for x in row)
+    return tuple(_round_float(x, digits) if isinstance(x, float) else x for x in row)
 
 
 def rows_of(df) -> list[tuple]:
