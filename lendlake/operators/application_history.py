@@ -90,6 +90,31 @@ def review_backlog_by_day(apps: DataFrame) -> DataFrame:
                     .alias("n_pending")))
 
 
+_LATEST_ORDER_SQL = """
+event_time DESC NULLS LAST, decision_status DESC NULLS LAST,
+approved_amount DESC NULLS LAST, customer_id DESC NULLS LAST,
+region_code DESC NULLS LAST, product_type DESC NULLS LAST,
+requested_amount DESC NULLS LAST, term_months DESC NULLS LAST,
+credit_score DESC NULLS LAST, risk_level DESC NULLS LAST, channel DESC NULLS LAST,
+employee_review_flag DESC NULLS LAST, processing_time_sec DESC NULLS LAST"""
+
+# The state of every application at the end of every day, taken literally: all
+# (day, row) pairs with the row on or before the day, ranked per day and application.
+REVIEW_BACKLOG_BY_DAY_SQL = f"""
+WITH r AS (SELECT * FROM loan_applications WHERE application_id IS NOT NULL AND event_time IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(CAST(MIN(event_time) AS DATE), CAST(MAX(event_time) AS DATE),
+                                            INTERVAL 1 DAY)) AS DATE) AS date FROM r),
+state AS (SELECT d.date, r.decision_status,
+                 ROW_NUMBER() OVER (PARTITION BY d.date, r.application_id ORDER BY {_LATEST_ORDER_SQL}) AS rn
+          FROM days d JOIN r ON CAST(r.event_time AS DATE) <= d.date)
+SELECT days.date,
+       COUNT(*) FILTER (WHERE s.rn = 1 AND s.decision_status = 'manual_review') AS n_manual_review,
+       COUNT(*) FILTER (WHERE s.rn = 1 AND s.decision_status = 'pending') AS n_pending
+FROM days LEFT JOIN state s ON s.date = days.date
+GROUP BY days.date
+"""
+
+
 def applications_exact_duplicates(apps: DataFrame) -> DataFrame:
     """Sets of two or more rows equal in all 14 columns (null equals null), with their size."""
     return (apps.groupBy(*APPLICATION_COLUMNS)

@@ -124,3 +124,27 @@ def sample_applications_by_region(apps: DataFrame, fraction: float = 0.01, seed:
     files gives the same sample.
     """
     return apps.where(F.rand(seed) < F.lit(fraction)).select(*APPLICATION_COLUMNS)
+
+
+_QUALITY_INVALID_SQL = {
+    "application_id": "NOT regexp_full_match(application_id, 'app_[0-9]{8}_[0-9]{4,}')",
+    "event_time": None,
+    "customer_id": "NOT regexp_full_match(customer_id, 'cust_[0-9]{9}')",
+    "region_code": "region_code NOT IN ('DE-NW', 'DE-BY', 'DE-BW', 'DE-HE', 'DE-SN')",
+    "product_type": "product_type NOT IN ('cash_loan', 'mortgage', 'credit_card', 'auto_loan')",
+    "requested_amount": "requested_amount <= 0",
+    "term_months": "term_months NOT IN (12, 24, 36, 48, 60)",
+    "credit_score": "credit_score NOT BETWEEN 300 AND 850",
+    "risk_level": "risk_level NOT IN ('low', 'medium', 'high')",
+    "decision_status": "decision_status NOT IN ('approved', 'rejected', 'manual_review', 'pending')",
+    "approved_amount": "(requested_amount IS NULL OR approved_amount NOT BETWEEN 0 AND requested_amount)",
+    "channel": "channel NOT IN ('mobile', 'web', 'branch', 'call_center')",
+    "employee_review_flag": None,
+    "processing_time_sec": "processing_time_sec < 0",
+}
+
+APPLICATIONS_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    + (f"COUNT(*) FILTER (WHERE {c} IS NOT NULL AND {rule})" if rule else "CAST(0 AS BIGINT)")
+    + " AS n_invalid FROM loan_applications"
+    for c, rule in _QUALITY_INVALID_SQL.items())

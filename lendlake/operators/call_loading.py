@@ -118,3 +118,78 @@ APPROX_FREQUENT_CLIENTS_SQL = """
 SELECT client_id, COUNT(*) AS approx_calls FROM call_batch WHERE client_id IS NOT NULL
 GROUP BY 1 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM call_batch WHERE client_id IS NOT NULL)
 """
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The conversion rules above written as DuckDB SQL over the raw batch.  White
+# space is the ASCII set [ \t\n\x0B\f\r], as in the Spark expressions.
+
+_WS = r"[ \t\n\x0B\f\r]"
+_TIME_RE = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+
+
+def _sql_blank(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '{_WS}*') THEN NULL ELSE {c} END"
+
+
+def _sql_strip(c: str) -> str:
+    return f"regexp_replace({_sql_blank(c)}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_is_time(c: str) -> str:
+    return (f"COALESCE(regexp_full_match({c}, '{_TIME_RE}') "
+            f"AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL, FALSE)")
+
+
+_SQL_OK = {
+    "call_time": f"({_sql_blank('call_time')} IS NULL OR {_sql_is_time(_sql_blank('call_time'))})",
+    "duration_sec": (f"({_sql_blank('duration_sec')} IS NULL OR COALESCE("
+                     f"regexp_full_match({_sql_strip('duration_sec')}, '[0-9]+') AND "
+                     f"TRY_CAST({_sql_strip('duration_sec')} AS DECIMAL(38,0)) <= 4294967295, FALSE))"),
+    "follow_up_required": (f"({_sql_blank('follow_up_required')} IS NULL OR "
+                           f"lower({_sql_strip('follow_up_required')}) IN ('true', 'false'))"),
+}
+
+SQL_TYPED_CALL_COLUMNS = ", ".join([
+    f"{_sql_blank('call_id')} AS call_id",
+    f"CASE WHEN {_sql_blank('call_time')} IS NOT NULL AND {_SQL_OK['call_time']} "
+    f"THEN strptime(call_time, '%Y-%m-%d %H:%M:%S') END AS call_time",
+    *[f"{_sql_blank(c)} AS {c}" for c in ("client_id", "region_code", "campaign_type", "call_status",
+                                          "client_response")],
+    f"CASE WHEN {_sql_blank('duration_sec')} IS NOT NULL AND {_SQL_OK['duration_sec']} "
+    f"THEN CAST({_sql_strip('duration_sec')} AS BIGINT) END AS duration_sec",
+    f"CASE lower({_sql_strip('follow_up_required')}) WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END "
+    f"AS follow_up_required",
+])
+
+SQL_CALL_FIELDS_OK = " AND ".join(_SQL_OK[f] for f in CHECKED_CALL_FIELDS)
+
+CALLS_BATCH_TYPED_SQL = f"""
+SELECT {SQL_TYPED_CALL_COLUMNS},
+       CAST({" + ".join(f"CASE WHEN {_SQL_OK[f]} THEN 0 ELSE 1 END" for f in CHECKED_CALL_FIELDS)} AS INTEGER)
+         AS n_bad
+FROM call_batch
+"""
+
+CALLS_TYPE_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT call_id, '{f}' AS field, {f} AS value FROM call_batch WHERE NOT {_SQL_OK[f]}"
+    for f in CHECKED_CALL_FIELDS)
+
+CALLS_KEY_CHECK_SQL = f"""
+WITH k AS (SELECT {_sql_blank('call_id')} AS call_id, COUNT(*) AS n_batch_rows FROM call_batch GROUP BY 1)
+SELECT k.call_id, k.n_batch_rows, (k.call_id IS NOT NULL AND t.call_id IS NOT NULL) AS in_table
+FROM k LEFT JOIN (SELECT call_id FROM call_table) t ON k.call_id = t.call_id
+WHERE k.call_id IS NULL OR k.n_batch_rows > 1 OR t.call_id IS NOT NULL
+"""
+
+CAMPAIGN_DAILY_FUNNEL_SQL = f"""
+SELECT CAST(strptime(call_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS date, campaign_type,
+       COUNT(*) AS n_calls,
+       COUNT(*) FILTER (WHERE call_status = 'answered') AS n_answered,
+       COUNT(*) FILTER (WHERE {_sql_blank('client_response')} IS NOT NULL) AS n_responded,
+       COUNT(*) FILTER (WHERE client_response IN ('interested', 'interested_urg')) AS n_interested,
+       COUNT(*) FILTER (WHERE lower({_sql_strip('follow_up_required')}) = 'true') AS n_follow_up
+FROM call_batch WHERE {_sql_is_time('call_time')}
+GROUP BY 1, 2
+"""

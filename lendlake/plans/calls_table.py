@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.call_loading import classify_batch
+from lendlake.operators.call_loading import SQL_CALL_FIELDS_OK, SQL_TYPED_CALL_COLUMNS, classify_batch
 from lendlake.functions.convert import CHECKED_CALL_FIELDS, field_ok, typed_call_columns
 from lendlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA
 from lendlake.sinks.files import write_parquet
@@ -153,3 +153,29 @@ def snapshot_calls_table(spark: SparkSession, table: DataFrame, target: str) ->
     consistent view of the files listed when the job was planned.
     """
     write_parquet(table.select(*CALL_COLUMNS), target)
+
+
+# Reference SQL (DuckDB) for the table after an import, a merge and a snapshot.
+
+CALLS_IMPORT_SQL = f"""
+WITH typed AS (SELECT {SQL_TYPED_CALL_COLUMNS}, {SQL_CALL_FIELDS_OK} AS ok FROM call_batch),
+keys AS (SELECT call_id, COUNT(*) AS n FROM typed WHERE call_id IS NOT NULL GROUP BY 1)
+SELECT * FROM call_table
+UNION ALL
+SELECT {", ".join(f"t.{c}" for c in CALL_COLUMNS)}
+FROM typed t JOIN keys k ON t.call_id = k.call_id
+WHERE k.n = 1 AND t.ok AND t.call_id NOT IN (SELECT call_id FROM call_table)
+"""
+
+CALLS_UPSERT_SQL = f"""
+WITH usable AS (SELECT DISTINCT * EXCLUDE (ok)
+                FROM (SELECT {SQL_TYPED_CALL_COLUMNS}, {SQL_CALL_FIELDS_OK} AS ok FROM call_batch)
+                WHERE call_id IS NOT NULL AND ok),
+new_rows AS (SELECT * FROM usable
+             WHERE call_id IN (SELECT call_id FROM usable GROUP BY 1 HAVING COUNT(*) = 1))
+SELECT * FROM call_table WHERE call_id NOT IN (SELECT call_id FROM new_rows)
+UNION ALL
+SELECT * FROM new_rows
+"""
+
+CALLS_SNAPSHOT_EXPORT_SQL = "SELECT * FROM call_table"

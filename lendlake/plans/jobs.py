@@ -104,6 +104,11 @@ def export_applications_partitioned(apps: DataFrame, output_dir: str) -> DataFra
     return with_date
 
 
+APPLICATIONS_PARTITIONED_EXPORT_SQL = """
+SELECT *, CAST(event_time AS DATE) AS event_date FROM loan_applications
+"""
+
+
 def export_calls_csv(calls: DataFrame, output_dir: str) -> None:
     """Write the calls table as headed CSV in the source file's conventions."""
     write_csv(calls.select(*CALL_COLUMNS), output_dir)
