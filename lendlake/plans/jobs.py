@@ -114,6 +114,14 @@ def export_calls_csv(calls: DataFrame, output_dir: str) -> None:
     write_csv(calls.select(*CALL_COLUMNS), output_dir)
 
 
+CALLS_CSV_EXPORT_SQL = """
+SELECT call_id, strftime(call_time, '%Y-%m-%d %H:%M:%S') AS call_time, client_id, region_code,
+       campaign_type, call_status, client_response, CAST(duration_sec AS VARCHAR) AS duration_sec,
+       CAST(follow_up_required AS VARCHAR) AS follow_up_required
+FROM call_table
+"""
+
+
 def calls_as_text(calls: DataFrame) -> DataFrame:
     """The calls table as the text a CSV export holds (null stays null)."""
     return calls.select(
