@@ -6,7 +6,7 @@ code generation with no Python in the data path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.schemas import MESSAGE_SCHEMA
@@ -61,3 +61,25 @@ def parse_message(text: str | Column) -> Column:
 def message_from_value(value: str | Column = "value") -> Column:
     """Topic value bytes to the parsed message struct (null when malformed)."""
     return parse_message(decode_utf8(value))
+
+
+def with_computed_once(df: DataFrame, keep: tuple[str, ...] | list, value: Column, name: str) -> DataFrame:
+    """``keep`` plus ``value`` as column ``name``, computed once per row.
+
+    The value is produced by a generator (exploding a one-element array).
+    Spark pushes a filter below a plain projection by substituting the
+    projected expression into the filter, which would parse every payload
+    again inside the filter; a filter on a generator's output stays above
+    it, so a filter on ``name`` reads the computed column.
+    """
+    return df.select(*keep, F.explode(F.array(value)).alias(name))
+
+
+def rows_with(df: DataFrame, keep: list, optional: Column, name: str) -> DataFrame:
+    """``keep`` plus ``optional`` as column ``name``, only for rows where ``optional`` is not null.
+
+    Drops rows through a generator instead of a filter (see
+    ``with_computed_once``), so the expressions behind ``optional`` are not
+    evaluated a second time below the projection.
+    """
+    return df.select(*keep, F.explode(F.array_compact(F.array(optional))).alias(name))

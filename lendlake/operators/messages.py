@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.payload import decode_utf8, is_json_object, parse_message
+from lendlake.functions.payload import (
+    decode_utf8, is_json_object, parse_message, rows_with, with_computed_once,
+)
 from lendlake.schemas import FLAT_COLUMNS, MESSAGE_FIELDS
 
 
@@ -31,7 +33,7 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``msg`` is null for a null or malformed value or one that is not a
     single JSON object.
     """
-    return records.select(*keep, parse_message(decode_utf8("value")).alias("msg"))
+    return with_computed_once(records, keep, parse_message(decode_utf8("value")), "msg")
 
 
 def _flat_columns(msg: str = "msg", doc: str = "doc") -> list[Column]:
@@ -95,55 +97,71 @@ def rejected_lines(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- parse errors
 
 _OBJECT_FIELDS = ("customer", "loan", "scoring")
-_TEXT_PATHS = ("$.application_id", "$.decision_status", "$.submitted_at",
-               "$.customer.customer_id", "$.customer.region", "$.scoring.risk_level")
-_INT_PATHS = ("$.loan.amount", "$.loan.term_months", "$.scoring.score")
+_TEXT_PATHS = {"application_id": "$.application_id", "decision_status": "$.decision_status",
+               "submitted_at": "$.submitted_at", "customer_id": "$.customer.customer_id",
+               "region": "$.customer.region", "risk_level": "$.scoring.risk_level"}
+_INT_PATHS = {"amount": "$.loan.amount", "term_months": "$.loan.term_months", "score": "$.scoring.score"}
 
 
 def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is_null_or(v: Column, ok: Column) -> Column:
-    return v.isNull() | (_vtype(v) == "VOID") | ok
+def _is_null_or(t: Column, ok: Column) -> Column:
+    """A type name ``t`` of a field: absent (null), JSON null (VOID) or satisfying ``ok``."""
+    return t.isNull() | (t == "VOID") | ok
 
 
-def _text_ok(v: Column) -> Column:
-    t = _vtype(v)
-    return _is_null_or(v, (t == "STRING") | (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL"))
+def _text_type_ok(t: Column) -> Column:
+    return _is_null_or(t, (t == "STRING") | (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL"))
 
 
-def _object_ok(v: Column) -> Column:
-    return _is_null_or(v, _vtype(v).startswith("OBJECT"))
+def _object_type_ok(t: Column) -> Column:
+    return _is_null_or(t, t.startswith("OBJECT"))
 
 
-def _int32_ok(v: Column) -> Column:
-    as_long = F.try_variant_get(v, "$", "bigint")
-    whole = (_vtype(v) == "BIGINT") & as_long.between(-2147483648, 2147483647)
-    return _is_null_or(v, F.coalesce(whole, F.lit(False)))
+def _int32_ok(t: Column, n: Column) -> Column:
+    whole = (t == "BIGINT") & n.between(-2147483648, 2147483647)
+    return _is_null_or(t, F.coalesce(whole, F.lit(False)))
 
 
-def _type_mismatch(text: Column) -> Column:
-    """True when a present field holds a JSON type the message schema cannot take."""
-    v = F.try_parse_json(text)
+def _field_types(staged: DataFrame, keep: list[str]) -> DataFrame:
+    """The JSON type name of every message field of ``_v``, one column each (``_t_<field>``).
+
+    Computed once per record in their own projection, so each check below
+    reads a column instead of navigating the value again.
+    """
+    v = F.col("_v")
 
     def sub(path: str) -> Column:
         return F.try_variant_get(v, path, "variant")
 
-    checks = [_object_ok(sub(f"$.{f}")) for f in _OBJECT_FIELDS]
-    checks += [_text_ok(sub(p)) for p in _TEXT_PATHS]
-    checks += [_int32_ok(sub(p)) for p in _INT_PATHS]
-    docs = sub("$.documents")
-    doc_items = F.try_variant_get(v, "$.documents", "array<variant>")
-    docs_ok = _is_null_or(docs, _vtype(docs).startswith("ARRAY") & F.forall(
-        doc_items, lambda e: _object_ok(e)
-        & _text_ok(F.try_variant_get(e, "$.type", "variant"))
-        & _text_ok(F.try_variant_get(e, "$.status", "variant"))))
-    all_ok = docs_ok
-    for c in checks:
-        all_ok = all_ok & c
-    # A valid object the variant parser refuses (repeated member names) is not judged here.
-    return v.isNotNull() & ~F.coalesce(all_ok, F.lit(False))
+    items = F.try_variant_get(v, "$.documents", "array<variant>")
+    items_ok = F.forall(items, lambda e: _object_type_ok(_vtype(e))
+                        & _text_type_ok(_vtype(F.try_variant_get(e, "$.type", "variant")))
+                        & _text_type_ok(_vtype(F.try_variant_get(e, "$.status", "variant"))))
+    return staged.select(
+        *keep,
+        *[_vtype(sub(f"$.{f}")).alias(f"_t_{f}") for f in _OBJECT_FIELDS],
+        *[_vtype(sub(p)).alias(f"_t_{n}") for n, p in _TEXT_PATHS.items()],
+        *[_vtype(sub(p)).alias(f"_t_{n}") for n, p in _INT_PATHS.items()],
+        *[F.try_variant_get(v, p, "bigint").alias(f"_n_{n}") for n, p in _INT_PATHS.items()],
+        _vtype(sub("$.documents")).alias("_t_documents"),
+        F.coalesce(items_ok, F.lit(True)).alias("_items_ok"))
+
+
+def _types_ok() -> Column:
+    """True when every present, non-null field has a JSON type the message schema takes."""
+    ok = F.lit(True)
+    for f in _OBJECT_FIELDS:
+        ok = ok & _object_type_ok(F.col(f"_t_{f}"))
+    for n in _TEXT_PATHS:
+        ok = ok & _text_type_ok(F.col(f"_t_{n}"))
+    for n in _INT_PATHS:
+        ok = ok & _int32_ok(F.col(f"_t_{n}"), F.col(f"_n_{n}"))
+    docs = F.col("_t_documents")
+    ok = ok & _is_null_or(docs, docs.startswith("ARRAY") & F.col("_items_ok"))
+    return F.coalesce(ok, F.lit(False))
 
 
 def messages_parse_errors(records: DataFrame) -> DataFrame:
@@ -152,19 +170,28 @@ def messages_parse_errors(records: DataFrame) -> DataFrame:
     null_value, not_object, missing_field (a top-level field absent under its
     exact name), type_mismatch (a present non-null field of the wrong JSON
     type).  JSON null is allowed anywhere and unknown fields are no problem.
+    The payload is decoded and parsed once per record, and each field's JSON
+    type is read once; the checks combine those columns.  A valid object the
+    variant parser refuses (repeated member names) is not judged for types.
     """
-    text = decode_utf8("value")
-    keys = F.json_object_keys(text)
+    decoded = records.select("partition", "offset", "timestamp",
+                             F.col("value").isNull().alias("_null"),
+                             decode_utf8("value").alias("value"))
+    staged = decoded.select("*", is_json_object("value").alias("_object"),
+                            F.json_object_keys("value").alias("_keys"),
+                            F.try_parse_json("value").alias("_v"))
     missing = F.lit(False)
     for f in MESSAGE_FIELDS:
-        missing = missing | ~F.array_contains(keys, f)
-    reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(~is_json_object(text), "not_object")
-              .when(missing, "missing_field")
-              .when(_type_mismatch(text), "type_mismatch"))
-    return (records.select("partition", "offset", "timestamp", reason.alias("reason"),
-                           text.alias("value"))
-            .where(F.col("reason").isNotNull()))
+        missing = missing | ~F.array_contains("_keys", f)
+    keep = ["partition", "offset", "timestamp", "value", "_null", "_object", "_v",
+            missing.alias("_missing")]
+    typed = _field_types(staged, keep)
+    reason = (F.when(F.col("_null"), "null_value")
+              .when(~F.col("_object"), "not_object")
+              .when(F.col("_missing"), "missing_field")
+              .when(F.col("_v").isNotNull() & ~_types_ok(), "type_mismatch"))
+    return (rows_with(typed, ["partition", "offset", "timestamp", "value"], reason, "reason")
+            .select("partition", "offset", "timestamp", "reason", "value"))
 
 
 # ---------------------------------------------------------------- message-level views
