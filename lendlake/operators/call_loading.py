@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.convert import (
-    CHECKED_CALL_FIELDS, bad_field_count, blank_to_null, field_ok, typed_call_columns,
+    CHECKED_CALL_FIELDS, blank_to_null, call_bad_count, convert_call_batch, strip_space,
 )
 from lendlake.functions.timefmt import is_csv_time, parse_csv_time
 from lendlake.schemas import CALL_COLUMNS
@@ -20,16 +20,16 @@ from lendlake.schemas import CALL_COLUMNS
 
 def calls_batch_typed(batch: DataFrame) -> DataFrame:
     """Every batch row converted to the table's types; failures become null, n_bad counts them."""
-    return batch.select(*typed_call_columns(), bad_field_count().alias("n_bad"))
+    return convert_call_batch(batch).select(*CALL_COLUMNS, call_bad_count().alias("n_bad"))
 
 
 def calls_type_check(batch: DataFrame) -> DataFrame:
     """One row per batch row and field that cannot be stored in its declared type."""
-    checks = F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), field_ok(f).alias("ok"))
-        for f in CHECKED_CALL_FIELDS])
-    return (batch.select("call_id", F.explode(checks).alias("c"))
-            .where(~F.col("c.ok"))
+    failures = F.array_compact(F.array(*[
+        F.when(F.col(f"_bad_{f}"), F.struct(F.lit(f).alias("field"), F.col(f"_raw_{f}").alias("value")))
+        for f in CHECKED_CALL_FIELDS]))
+    return (convert_call_batch(batch, keep_raw=True)
+            .select(F.col("_raw_call_id").alias("call_id"), F.explode(failures).alias("c"))
             .select("call_id", "c.field", "c.value"))
 
 
@@ -57,8 +57,7 @@ def calls_key_check(batch: DataFrame, table: DataFrame) -> DataFrame:
 
 def classify_batch(batch: DataFrame, table: DataFrame) -> DataFrame:
     """Typed batch rows with the list of reasons each would be rejected for (empty: accepted)."""
-    typed = batch.select(*typed_call_columns(),
-                         *[field_ok(f).alias(f"_ok_{f}") for f in CHECKED_CALL_FIELDS])
+    typed = convert_call_batch(batch)
     keys = _batch_keys(batch).where(F.col("call_id").isNotNull()).join(
         _table_keys(table), "call_id", "left")
     # Rows without a key skip the join: in a shuffle they would all hash to one task.
@@ -71,7 +70,7 @@ def classify_batch(batch: DataFrame, table: DataFrame) -> DataFrame:
         F.when(F.col("call_id").isNull(), F.lit("null_key")),
         F.when(F.col("n_batch_rows") > 1, F.lit("duplicate_in_batch")),
         F.when(F.col("in_table"), F.lit("exists_in_table")),
-        *[F.when(~F.col(f"_ok_{f}"), F.lit(f"bad_{f}")) for f in CHECKED_CALL_FIELDS]))
+        *[F.when(F.col(f"_bad_{f}"), F.lit(f"bad_{f}")) for f in CHECKED_CALL_FIELDS]))
     return judged.select(*CALL_COLUMNS, reasons.alias("reasons"))
 
 
@@ -90,7 +89,7 @@ FROM call_batch GROUP BY ALL HAVING COUNT(*) >= 2
 def campaign_daily_funnel(batch: DataFrame) -> DataFrame:
     """Daily funnel per campaign over batch rows with a valid call_time."""
     response = blank_to_null("client_response")
-    follow = F.lower(F.regexp_replace("follow_up_required", r"^\s+|\s+\z", ""))
+    follow = F.lower(strip_space("follow_up_required"))
     return (batch.where(is_csv_time("call_time"))
             .groupBy(F.to_date(parse_csv_time("call_time")).alias("date"), F.col("campaign_type"))
             .agg(F.count(F.lit(1)).alias("n_calls"),

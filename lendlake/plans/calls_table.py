@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.call_loading import SQL_CALL_FIELDS_OK, SQL_TYPED_CALL_COLUMNS, classify_batch
-from lendlake.functions.convert import CHECKED_CALL_FIELDS, field_ok, typed_call_columns
+from lendlake.functions.convert import call_usable, convert_call_batch
 from lendlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA
 from lendlake.sinks.files import write_parquet
 from lendlake.sources.files import read_csv_text
@@ -120,10 +120,10 @@ def upsert_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
     """
     create_calls_table(spark, path)
     table = read_calls_table(spark, path)
-    ok = F.lit(True)
-    for f in CHECKED_CALL_FIELDS:
-        ok = ok & field_ok(f)
-    typed = batch.select(*typed_call_columns(), ok.alias("_usable"))
+    # Convert the batch once; the merge, the quarantine and the conflict check all read the staged copy.
+    staged = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    write_parquet(convert_call_batch(batch).select(*CALL_COLUMNS, call_usable().alias("_usable")), staged)
+    typed = spark.read.parquet(staged)
     usable = typed.where(F.col("_usable") & F.col("call_id").isNotNull()).select(*CALL_COLUMNS)
     per_id = (usable.groupBy("call_id")
               .agg(F.min(F.struct(*CALL_COLUMNS[1:])).alias("_lo"),

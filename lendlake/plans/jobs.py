@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.convert import typed_application_column
+from lendlake.functions.convert import convert_text_columns
 from lendlake.functions.payload import decode_utf8
 from lendlake.operators.applications import daily_region_summary
 from lendlake.operators.messages import flatten_loan_messages, flatten_text_lines, rejected_lines
@@ -173,17 +173,19 @@ def load_applications_csv(spark: SparkSession, path: str) -> DataFrame:
     Every file's header must name the declared columns in order; a file
     whose header differs fails the load (``HeaderMismatchError`` for the
     first file, a job failure for any other).  Fields are read as text and
-    converted by the declared types; a value that does not fit becomes null
-    and its column name is listed in ``bad_fields`` (empty when the row
-    fits).  Nothing is dropped: one output row per data line.
+    converted by the declared types: event_time as yyyy-MM-dd HH:mm:ss, the
+    whole-number columns (trimmed) as an optional sign and digits within 32
+    bits, employee_review_flag (trimmed) as true or false in any case; blank
+    values are null and text columns are kept as read.  A value that does
+    not fit becomes null and its column name is listed in ``bad_fields``
+    (empty when the row fits).  Nothing is dropped: one row per data line.
     """
     text = read_csv_text(spark, path, APPLICATION_COLUMNS)
-    converted = [typed_application_column(f.name, f.dataType.simpleString())
-                 for f in APPLICATIONS_SCHEMA.fields]
-    bad = F.array_compact(F.array(*[F.when(~ok, F.lit(f.name))
-                                    for f, (_, ok) in zip(APPLICATIONS_SCHEMA.fields, converted)]))
-    return text.select(*[value.alias(f.name) for f, (value, _) in zip(APPLICATIONS_SCHEMA.fields, converted)],
-                       bad.alias("bad_fields"))
+    types = {f.name: f.dataType.simpleString() for f in APPLICATIONS_SCHEMA.fields}
+    converted = convert_text_columns(text, types, blank_text=False)
+    checked = [c for c, t in types.items() if t != "string"]
+    bad = F.array_compact(F.array(*[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in checked]))
+    return converted.select(*APPLICATION_COLUMNS, bad.alias("bad_fields"))
 
 
 def value_misfits(loaded: DataFrame) -> DataFrame:
