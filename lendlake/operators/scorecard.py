@@ -35,3 +35,30 @@ def region_daily_scorecard(apps: DataFrame, call_batch: DataFrame, records: Data
                          F.coalesce("n_calls", F.lit(0)).alias("n_calls"),
                          F.coalesce("n_answered", F.lit(0)).alias("n_answered"),
                          F.coalesce("n_messages", F.lit(0)).alias("n_messages"))
+
+
+def region_code_spellings(apps: DataFrame, call_batch: DataFrame, call_table: DataFrame,
+                          records: DataFrame) -> DataFrame:
+    """Every region value as written in each source, its row count and its canonical code.
+
+    Sources: loan_applications, call_batch, call_table and loan_topic (the
+    message's customer.region, one per record).  Values are counted per
+    source first (a map-side partial aggregate), so the canonical code is
+    computed once per distinct spelling.  canonical_region is null for a
+    value that names none of the five regions (null, blank, other text).
+    """
+    from lendlake.functions.regions import canonical_region
+    from lendlake.operators.messages import parse_records
+
+    sources = [
+        apps.select(F.lit("loan_applications").alias("source"), F.col("region_code").alias("raw_region")),
+        call_batch.select(F.lit("call_batch").alias("source"), F.col("region_code").alias("raw_region")),
+        call_table.select(F.lit("call_table").alias("source"), F.col("region_code").alias("raw_region")),
+        parse_records(records).select(F.lit("loan_topic").alias("source"),
+                                      F.col("msg.customer.region").alias("raw_region")),
+    ]
+    values = sources[0]
+    for s in sources[1:]:
+        values = values.unionByName(s)
+    return (values.groupBy("source", "raw_region").agg(F.count(F.lit(1)).alias("n_rows"))
+            .select("source", "raw_region", canonical_region("raw_region").alias("canonical_region"), "n_rows"))

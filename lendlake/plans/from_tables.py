@@ -429,3 +429,8 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_daily_scorecard(spark, tables_dir):
     return scorecard.region_daily_scorecard(read_applications(spark, tables_dir), read_call_batch(spark, tables_dir),
                      read_topic(spark, tables_dir))
+
+
+def region_code_spellings(spark, tables_dir):
+    return scorecard.region_code_spellings(read_applications(spark, tables_dir), read_call_batch(spark, tables_dir),
+                                           read_call_table(spark, tables_dir), read_topic(spark, tables_dir))
