@@ -22,9 +22,27 @@ def read_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "loan_applications")
 
 
+def spread_over_cores(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the session's default parallelism.
+
+    For inputs whose per-row work is heavy (JSON parsing) but that arrive in
+    fewer splits than there are cores, as a Kafka source's ``minPartitions``
+    does.  An input that already has enough splits is returned unchanged, so
+    on a cluster reading many files nothing is shuffled.  Round-robin
+    repartitioning sorts rows first, so a retried task gets the same rows.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loan-message topic records: key, value, topic, partition, offset, timestamp, timestampType."""
-    return read_table(spark, tables_dir, "loan_topic")
+    """Loan-message topic records: key, value, topic, partition, offset, timestamp, timestampType.
+
+    Spread over the cores when the files give fewer splits (see ``spread_over_cores``).
+    """
+    return spread_over_cores(spark, read_table(spark, tables_dir, "loan_topic"))
 
 
 def read_call_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
