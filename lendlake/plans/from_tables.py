@@ -380,6 +380,13 @@ def messages_by_day_region(spark, tables_dir):
     return topic_reports.messages_by_day_region(read_topic(spark, tables_dir))
 
 
+def flat_messages_by_submission_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat table written partitioned by UTC submission date, read back."""
+    out = new_run_dir(spark, "flat_messages_by_submission_date")
+    jobs.export_flat_by_submission_date(read_topic(spark, tables_dir), out)
+    return spark.read.parquet(out)
+
+
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late records written to their own folder by a stream over the topic, read back."""
     run = new_run_dir(spark, "late_message_report")

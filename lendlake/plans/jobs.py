@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.convert import convert_text_columns
 from lendlake.functions.payload import decode_utf8
+from lendlake.functions.timefmt import message_date
 from lendlake.operators.applications import daily_region_summary
 from lendlake.operators.messages import flatten_loan_messages, flatten_text_lines, rejected_lines
 from lendlake.schemas import APPLICATION_COLUMNS, APPLICATIONS_SCHEMA, CALL_COLUMNS, MESSAGE_SCHEMA
@@ -69,6 +70,22 @@ def run_flatten_loan_messages(spark: SparkSession, output_dir: str, *,
 
 # ---------------------------------------------------------------- exports
 
+def export_flat_by_submission_date(records: DataFrame, output_dir: str) -> DataFrame:
+    """Write the flat table partitioned by UTC submission date, replacing only the dates written.
+
+    Rows carry ``submitted_date``, the calendar date of submitted_at when it
+    is exactly yyyy-MM-ddTHH:mm:ssZ and valid (null otherwise, in the
+    null-date partition).  Dashboards that show a few days then read only
+    those folders (partition pruning).  As in the application export, rows
+    are not shuffled by date: each task writes the dates it holds.
+    """
+    flat = flatten_loan_messages(records)
+    dated = flat.withColumn("submitted_date", message_date(F.col("submitted_at")))
+    write_parquet_replacing_partitions(dated, output_dir, ["submitted_date"])
+    return dated
+
+
+
 def encode_loan_messages(apps: DataFrame) -> DataFrame:
     """Application rows as nested loan messages (JSON text), one per row, nulls written as null."""
     documents = F.lit(None).cast(MESSAGE_SCHEMA["documents"].dataType)

@@ -309,3 +309,18 @@ def test_stream_daily_summary_equals_batch(spark, sf, scratch):
         stream_jobs.start_daily_region_summary(source, out, ckpt).awaitTermination()
     assert _same_df(spark.read.parquet(out), daily_region_summary(apps))
     assert spark.read.schema(APPLICATIONS_SCHEMA).option("header", True).csv(landing).count() == apps.count()
+
+
+def test_flat_by_submission_date_round_trip_and_pruning(spark, data_root, scratch):
+    from lendlake.functions.timefmt import message_date
+    records = read_topic(spark, f"{data_root}/odd")
+    out = scratch + "/flat_by_day"
+    jobs.export_flat_by_submission_date(records, out)
+    back = spark.read.parquet(out)
+    expected = m.flatten_loan_messages(records).withColumn("submitted_date", message_date(F.col("submitted_at")))
+    assert _same_df(back.select(*expected.columns), expected)
+    day = back.where(F.col("submitted_date").isNotNull()).select(F.min("submitted_date")).first()[0]
+    one_day = back.where(F.col("submitted_date") == F.lit(day))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(submitted_date" in plan
+    assert _same_df(one_day.select(*expected.columns), expected.where(F.col("submitted_date") == F.lit(day)))
