@@ -215,8 +215,12 @@ def callback_kept(calls: DataFrame, within_sec: int = CALLBACK_WINDOW_SEC) -> Da
                          F.col("_first").alias("call_time"),
                          F.lit(None).cast("string").alias("client_response"),
                          F.col("_prev_bucket").alias("_bucket"), F.lit(True).alias("_sentinel")))
-    later = (Window.partitionBy("client_id", "_bucket").orderBy(_micros(F.col("call_time")))
-             .rangeBetween(1, Window.unboundedFollowing))
+    # Rows strictly later than the current one: ordered by time descending, they are the rows
+    # from the start of the partition up to one microsecond before the current time.  This
+    # growing frame is evaluated in one pass; a frame reaching to the unbounded end would be
+    # recomputed for every row.
+    later = (Window.partitionBy("client_id", "_bucket").orderBy(_micros(F.col("call_time")).desc())
+             .rangeBetween(Window.unboundedPreceding, -1))
     seq = timed.unionByName(sentinels).withColumn("next_call_time", F.min("call_time").over(later))
     gap = ntz_epoch_seconds("next_call_time") - ntz_epoch_seconds("call_time")
     return (seq.where(~F.col("_sentinel") & (F.col("client_response") == "call_back_later"))
