@@ -55,3 +55,14 @@ def exact_percentile(values: str | Column, p: float) -> Column:
     map-side combining, so memory grows with distinct values, not rows.
     """
     return F.percentile(_col(values), F.lit(p))
+
+
+def decision_fields(decision: str | Column = "decision_status",
+                    requested: str | Column = "requested_amount") -> tuple[Column, Column]:
+    """(approved_amount, employee_review_flag) that a decision implies.
+
+    The approved amount is the full request when the decision is approved,
+    else 0; the review flag is true exactly for manual_review.
+    """
+    d, r = _col(decision), _col(requested)
+    return F.when(d == "approved", r).otherwise(F.lit(0)).cast("int"), d == "manual_review"

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.measures import decision_fields
 from lendlake.schemas import (
     APPLICATION_COLUMNS, CHANNELS, CREDIT_SCORE_MAX, CREDIT_SCORE_MIN, DECISIONS,
     PRODUCT_TYPES, REGIONS, RISK_LEVELS, TERMS_MONTHS,
@@ -64,13 +65,11 @@ def applications_decision_check(apps: DataFrame) -> DataFrame:
     review flag is true exactly for manual_review.  Nulls compare null-safely;
     rows without a decision are not checked.
     """
-    decision = F.col("decision_status")
-    expected_amount = F.when(decision == "approved", F.col("requested_amount")).otherwise(F.lit(0))
-    expected_flag = decision == "manual_review"
-    checked = apps.where(decision.isNotNull()).select(
+    expected_amount, expected_flag = decision_fields()
+    checked = apps.where(F.col("decision_status").isNotNull()).select(
         "application_id", "event_time", "decision_status", "requested_amount",
         "approved_amount", "employee_review_flag",
-        expected_amount.cast("int").alias("expected_approved_amount"),
+        expected_amount.alias("expected_approved_amount"),
         expected_flag.alias("expected_review_flag"))
     return checked.where(
         ~F.col("approved_amount").eqNullSafe(F.col("expected_approved_amount"))

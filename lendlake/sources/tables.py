@@ -51,3 +51,17 @@ def read_call_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_call_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "call_table")
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, column: str, lower_bound, upper_bound,
+                    num_partitions: int, properties: dict | None = None) -> DataFrame:
+    """A database table read in ``num_partitions`` parallel range queries on ``column``.
+
+    ``column`` must be numeric, date or timestamp (a string key such as
+    call_id cannot split the read); the bounds only set the stride, and rows
+    outside them still go to the first or last partition.  For a snapshot,
+    pass a source that gives a consistent view (a database snapshot or a
+    read-only replica): each partition is a separate query.
+    """
+    return spark.read.jdbc(url, table, column=column, lowerBound=lower_bound, upperBound=upper_bound,
+                           numPartitions=num_partitions, properties=properties or {})
