@@ -31,10 +31,13 @@ def spread_over_cores(spark: SparkSession, df: DataFrame) -> DataFrame:
     on a cluster reading many files nothing is shuffled.  Round-robin
     repartitioning sorts rows first, so a retried task gets the same rows.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the input as it is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
