@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.functions.measures import exact_percentile
+from lendlake.functions.timefmt import ntz_epoch_seconds as ntz_seconds
 from lendlake.operators.applications import daily_region_summary
 from lendlake.schemas import APPLICATION_COLUMNS
 
@@ -238,3 +240,62 @@ FROM (SELECT CAST(event_time AS DATE) AS date, region_code,
       FROM loan_applications GROUP BY 1, 2)
 WHERE date IS NOT NULL AND region_code IS NOT NULL AND approval_rate IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- decision latency
+
+def decision_latency_by_channel(apps: DataFrame) -> DataFrame:
+    """Time from an application's first event to its first decision, per channel.
+
+    Over rows with non-null application_id and event_time.  Per application:
+    its first event (least event_time) and its channel there (ties to the
+    least channel, null lowest); decided_at, the least event_time of its rows
+    whose decision_status is approved or rejected (null when never decided);
+    latency_sec = decided_at - first event in whole seconds.  Per channel:
+    n_applications, n_decided, decided_share, the mean and maximum of
+    latency_sec over decided applications, and over those decided later than
+    their first event (latency_sec > 0, typically after a manual review or a
+    pending state) their number n_decided_later and the exact median and 90th
+    percentile (linear interpolation) of latency_sec.  Per-application values are one aggregate on
+    application_id (map-side combined), so repeated events never meet in one task.
+    """
+    rows = apps.where(F.col("application_id").isNotNull() & F.col("event_time").isNotNull())
+    decided = F.col("decision_status").isin("approved", "rejected")
+    per_app = (rows.groupBy("application_id")
+               .agg(F.min(F.struct("event_time", "channel")).alias("_first"),
+                    F.min(F.when(decided, F.col("event_time"))).alias("decided_at"))
+               .select(F.col("_first.channel").alias("channel"),
+                       (ntz_seconds("decided_at") - ntz_seconds(F.col("_first.event_time")))
+                       .alias("latency_sec")))
+    lat = F.col("latency_sec")
+    later = F.when(lat > 0, lat)
+    return (per_app.groupBy("channel")
+            .agg(F.count(F.lit(1)).alias("n_applications"),
+                 F.count(lat).alias("n_decided"),
+                 (F.count(lat) / F.count(F.lit(1))).alias("decided_share"),
+                 F.avg(lat).alias("avg_latency_sec"),
+                 F.max(lat).alias("max_latency_sec"),
+                 F.count(later).alias("n_decided_later"),
+                 exact_percentile(later, 0.5).alias("median_later_sec"),
+                 exact_percentile(later, 0.9).alias("p90_later_sec")))
+
+
+DECISION_LATENCY_BY_CHANNEL_SQL = """
+WITH r AS (SELECT * FROM loan_applications WHERE application_id IS NOT NULL AND event_time IS NOT NULL),
+firsts AS (SELECT application_id, event_time AS first_event, channel
+           FROM (SELECT application_id, event_time, channel,
+                        ROW_NUMBER() OVER (PARTITION BY application_id
+                                           ORDER BY event_time, channel NULLS FIRST) AS rn FROM r)
+           WHERE rn = 1),
+decided AS (SELECT application_id, MIN(event_time) AS decided_at FROM r
+            WHERE decision_status IN ('approved', 'rejected') GROUP BY 1),
+per_app AS (SELECT f.channel, CAST(epoch(d.decided_at) - epoch(f.first_event) AS BIGINT) AS latency_sec
+            FROM firsts f LEFT JOIN decided d USING (application_id))
+SELECT channel, COUNT(*) AS n_applications, COUNT(latency_sec) AS n_decided,
+       COUNT(latency_sec) / COUNT(*) AS decided_share,
+       AVG(latency_sec) AS avg_latency_sec, MAX(latency_sec) AS max_latency_sec,
+       COUNT(latency_sec) FILTER (WHERE latency_sec > 0) AS n_decided_later,
+       quantile_cont(latency_sec, 0.5) FILTER (WHERE latency_sec > 0) AS median_later_sec,
+       quantile_cont(latency_sec, 0.9) FILTER (WHERE latency_sec > 0) AS p90_later_sec
+FROM per_app GROUP BY 1
+"""

@@ -105,6 +105,10 @@ def review_backlog_by_day(spark, tables_dir):
     return history.review_backlog_by_day(read_applications(spark, tables_dir))
 
 
+def decision_latency_by_channel(spark, tables_dir):
+    return history.decision_latency_by_channel(read_applications(spark, tables_dir))
+
+
 def applications_exact_duplicates(spark, tables_dir):
     return history.applications_exact_duplicates(read_applications(spark, tables_dir))
 
