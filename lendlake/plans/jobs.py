@@ -197,7 +197,9 @@ def load_applications_csv(spark: SparkSession, path: str) -> DataFrame:
     not fit becomes null and its column name is listed in ``bad_fields``
     (empty when the row fits).  Nothing is dropped: one row per data line.
     """
-    text = read_csv_text(spark, path, APPLICATION_COLUMNS)
+    # Application fields hold no line breaks, so files are read in byte-range splits (in parallel)
+    # rather than whole; a line broken inside quotes would come out as misfit rows.
+    text = read_csv_text(spark, path, APPLICATION_COLUMNS, multi_line=False)
     types = {f.name: f.dataType.simpleString() for f in APPLICATIONS_SCHEMA.fields}
     converted = convert_text_columns(text, types, blank_text=False)
     checked = [c for c, t in types.items() if t != "string"]
