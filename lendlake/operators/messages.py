@@ -274,12 +274,18 @@ def message_redeliveries(records: DataFrame) -> DataFrame:
 
 
 def repeated_application_ids(records: DataFrame) -> DataFrame:
-    """Application ids carried by two or more distinct payloads (so not keys)."""
-    parsed = parse_records(records, keep=("value",))
+    """Application ids carried by two or more distinct payloads (so not keys).
+
+    Distinct payloads are counted by their SHA-256 digest: 32 bytes per
+    record go through the shuffle of the distinct count instead of the whole
+    payload, and two different payloads sharing a digest is not a practical
+    possibility.
+    """
+    parsed = parse_records(records, keep=(F.sha2(F.col("value"), 256).alias("digest"),))
     return (parsed.where(F.col("msg.application_id").isNotNull())
             .groupBy(F.col("msg.application_id").alias("application_id"))
             .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.countDistinct("value").alias("n_payloads"))
+                 F.countDistinct("digest").alias("n_payloads"))
             .where(F.col("n_payloads") >= 2))
 
 
