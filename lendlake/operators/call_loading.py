@@ -57,9 +57,18 @@ def calls_key_check(batch: DataFrame, table: DataFrame) -> DataFrame:
 
 def classify_batch(batch: DataFrame, table: DataFrame) -> DataFrame:
     """Typed batch rows with the list of reasons each would be rejected for (empty: accepted)."""
-    typed = convert_call_batch(batch)
-    keys = _batch_keys(batch).where(F.col("call_id").isNotNull()).join(
-        _table_keys(table), "call_id", "left")
+    return classify_converted(convert_call_batch(batch), table)
+
+
+def classify_converted(typed: DataFrame, table: DataFrame) -> DataFrame:
+    """``classify_batch`` for a batch already converted by ``convert_call_batch``.
+
+    The batch is read twice (rows and key counts), so pass a staged copy
+    when the raw batch is costly to read.
+    """
+    keys = (typed.where(F.col("call_id").isNotNull())
+            .groupBy("call_id").agg(F.count(F.lit(1)).alias("n_batch_rows"))
+            .join(_table_keys(table), "call_id", "left"))
     # Rows without a key skip the join: in a shuffle they would all hash to one task.
     keyed = typed.where(F.col("call_id").isNotNull()).join(keys, "call_id", "left")
     keyless = (typed.where(F.col("call_id").isNull())

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.call_loading import SQL_CALL_FIELDS_OK, SQL_TYPED_CALL_COLUMNS, classify_batch
+from lendlake.operators.call_loading import SQL_CALL_FIELDS_OK, SQL_TYPED_CALL_COLUMNS, classify_converted
 from lendlake.functions.convert import call_usable, convert_call_batch
 from lendlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA
 from lendlake.sinks.files import write_parquet
@@ -83,11 +83,13 @@ def import_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
     """
     create_calls_table(spark, path)
     table = read_calls_table(spark, path)
-    judged = classify_batch(batch, table)
     run = uuid.uuid4().hex
     staged = f"{path.rstrip('/')}/_staging/{run}"
-    write_parquet(judged, staged)
-    judged = spark.read.parquet(staged)
+    # The raw batch is read and converted once; classification reads the staged copy twice.
+    write_parquet(convert_call_batch(batch), staged + "/converted")
+    judged = classify_converted(spark.read.parquet(staged + "/converted"), table)
+    write_parquet(judged, staged + "/judged")
+    judged = spark.read.parquet(staged + "/judged")
     (judged.where(F.size("reasons") > 0)
      .withColumn("reasons", F.array_join("reasons", ","))
      .write.mode("append").parquet(quarantine))
