@@ -34,6 +34,13 @@ def _version_dir(path: str, version: str) -> str:
     return f"{path.rstrip('/')}/_versions/{version}"
 
 
+def _remove_staging(spark: SparkSession, staged: str) -> None:
+    """Delete a staging folder that this run created (on whatever file system holds the table)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(staged)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The latest committed version of the table, or None when the table does not exist."""
     try:
@@ -96,7 +103,8 @@ def import_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
     accepted = judged.where(F.size("reasons") == 0).select(*CALL_COLUMNS)
     version = current_version(spark, path)
     accepted.write.mode("append").parquet(_version_dir(path, version))
-    return {"version": version, "staged": staged}
+    _remove_staging(spark, staged)
+    return {"version": version}
 
 
 def import_call_csv(spark: SparkSession, csv_path: str, path: str, quarantine: str) -> dict:
@@ -145,6 +153,7 @@ def upsert_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
                      .select(*CALL_COLUMNS, F.lit("conflicting_versions").alias("reasons")))
     bad.unionByName(conflict_rows).write.mode("append").parquet(quarantine)
     _commit(spark, path, version)
+    _remove_staging(spark, staged)
     return version
 
 

@@ -132,6 +132,7 @@ def test_import_is_idempotent_and_quarantines(spark, data_root, scratch):
     assert first.select("call_id").distinct().count() == first.count()
     calls_table.import_call_batch(spark, batch, path, quarantine)
     assert _same_df(calls_table.read_calls_table(spark, path), first)
+    assert not os.path.exists(path + "/_staging") or not os.listdir(path + "/_staging")
     accepted = first.count() - read_call_table(spark, tables).count()
     rejected = spark.read.parquet(quarantine).count()
     assert accepted > 0 and rejected > 0
