@@ -1,0 +1,41 @@
+"""Joins of raw rows with per-key statistics that stay balanced when one key is very frequent.
+
+A shuffled join sends every row of a key to one task, so a key carried by a
+third of all rows makes one task do a third of the work.  Keys carried by at
+least ``hot_rows`` rows are therefore joined separately, against a broadcast
+of their statistics: there are at most (number of rows) / ``hot_rows`` such
+keys, and the broadcast is used only when they are at most ``max_hot_keys``.
+Beyond that bound the plain shuffled join is used, and adaptive execution's
+skew handling splits oversized partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it is carried by at least this many rows.
+HOT_ROWS = 1_000_000
+# At most this many hot keys are broadcast (one small row each).
+MAX_HOT_KEYS = 100_000
+
+
+def join_key_stats(rows: DataFrame, stats: DataFrame, key: str, count_col: str, how: str = "left",
+                   hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """``rows`` joined with ``stats`` (one row per key, ``count_col`` rows of ``rows`` each) on ``key``.
+
+    ``how`` is ``left``, ``inner`` or ``left_semi``.  Rows whose key is hot
+    meet a broadcast of the hot keys' statistics; the other rows take the
+    shuffled join with the remaining statistics.  The result equals
+    ``rows.join(stats, key, how)``.
+    """
+    hot = stats.where(F.col(count_col) >= hot_rows)
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > max_hot_keys:
+        return rows.join(stats, key, how)
+    hot_keys = F.broadcast(hot.select(key))
+    # Every row with a hot key finds its statistics, so a left join is an inner join there.
+    hot_part = rows.join(F.broadcast(hot), key, "inner" if how == "left" else how)
+    cold_part = (rows.join(hot_keys, key, "left_anti")
+                 .join(stats.where(F.col(count_col) < hot_rows), key, how))
+    return hot_part.unionByName(cold_part)
