@@ -69,12 +69,12 @@ def classify_converted(typed: DataFrame, table: DataFrame, hot_rows: int = HOT_R
     ``hot_rows`` or more batch rows meet their key's counts through a
     broadcast instead of one shuffled join task (see ``operators.skew``).
     """
-    keys = (typed.where(F.col("call_id").isNotNull())
-            .groupBy("call_id").agg(F.count(F.lit(1)).alias("n_batch_rows"))
-            .join(_table_keys(table), "call_id", "left"))
+    counts = (typed.where(F.col("call_id").isNotNull())
+              .groupBy("call_id").agg(F.count(F.lit(1)).alias("n_batch_rows")))
+    keys = counts.join(_table_keys(table), "call_id", "left")
     # Rows without a key skip the join: in a shuffle they would all hash to one task.
     keyed = join_key_stats(typed.where(F.col("call_id").isNotNull()), keys, "call_id", "n_batch_rows",
-                           hot_rows=hot_rows)
+                           hot_rows=hot_rows, counts=counts)
     keyless = (typed.where(F.col("call_id").isNull())
                .withColumn("n_batch_rows", F.lit(None).cast("bigint"))
                .withColumn("in_table", F.lit(None).cast("boolean")))

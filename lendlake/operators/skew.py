@@ -21,18 +21,22 @@ MAX_HOT_KEYS = 100_000
 
 
 def join_key_stats(rows: DataFrame, stats: DataFrame, key: str, count_col: str, how: str = "left",
-                   hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                   hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
+                   counts: DataFrame | None = None) -> DataFrame:
     """``rows`` joined with ``stats`` (one row per key, ``count_col`` rows of ``rows`` each) on ``key``.
 
     ``how`` is ``left``, ``inner`` or ``left_semi``.  Rows whose key is hot
     meet a broadcast of the hot keys' statistics; the other rows take the
     shuffled join with the remaining statistics.  The result equals
-    ``rows.join(stats, key, how)``.
+    ``rows.join(stats, key, how)``.  ``counts`` (key and ``count_col``) is
+    where hot keys are looked up when it is cheaper to compute than
+    ``stats`` (for instance when ``stats`` also joins another table).
     """
-    hot = stats.where(F.col(count_col) >= hot_rows)
-    n_hot = hot.count()
+    hot_counts = (counts if counts is not None else stats).where(F.col(count_col) >= hot_rows)
+    n_hot = hot_counts.count()
     if n_hot == 0 or n_hot > max_hot_keys:
         return rows.join(stats, key, how)
+    hot = stats.where(F.col(count_col) >= hot_rows)
     hot_keys = F.broadcast(hot.select(key))
     # Every row with a hot key finds its statistics, so a left join is an inner join there.
     hot_part = rows.join(F.broadcast(hot), key, "inner" if how == "left" else how)
