@@ -42,3 +42,14 @@ def canonical_region(value: str | Column) -> Column:
     for name, code in STATE_NAMES.items():
         by_name = F.when(folded == name, F.lit(code)).otherwise(by_name)
     return F.when(dashed.isin(*REGIONS), dashed).otherwise(by_name)
+
+
+def canonical_region_sql(column: str) -> str:
+    """``canonical_region`` as a DuckDB SQL expression over ``column``, for reference queries."""
+    space = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+    folded = (f"translate(upper(trim({column}, {space})), "
+              f"'{LOOKALIKE_LETTERS}', '{LATIN_LETTERS}')")
+    dashed = f"regexp_replace({folded}, '^DE-?([A-Z]{{2}})$', 'DE-\\1')"
+    names = " ".join(f"WHEN {folded} = '{name}' THEN '{code}'" for name, code in STATE_NAMES.items())
+    regions = ", ".join(f"'{r}'" for r in REGIONS)
+    return f"CASE WHEN {dashed} IN ({regions}) THEN {dashed} {names} END"

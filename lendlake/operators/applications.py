@@ -362,3 +362,39 @@ FROM (SELECT customer_id, COUNT(DISTINCT application_id) AS n_applications,
       FROM loan_applications WHERE customer_id IS NOT NULL GROUP BY 1)
 ORDER BY n_applications DESC, customer_id LIMIT 20
 """
+
+
+# ---------------------------------------------------------------- canonical regions
+
+def daily_region_summary_canonical(apps: DataFrame) -> DataFrame:
+    """The daily summary with regions folded to their canonical codes.
+
+    Spellings of one region (case, padding, a missing dash, look-alike
+    letters, state names) count together under its code; rows whose region
+    names none of the five regions form the null region.  Same measures as
+    ``daily_region_summary``; the canonical code is a column expression, so
+    the plan is still one partial aggregate, one shuffle and one final
+    aggregate.
+    """
+    from lendlake.functions.regions import canonical_region
+    return (apps.groupBy(F.to_date("event_time").alias("date"),
+                         canonical_region("region_code").alias("region_code"))
+            .agg(*application_measures()))
+
+
+def _daily_region_summary_canonical_sql() -> str:
+    from lendlake.functions.regions import canonical_region_sql
+    return f"""
+SELECT CAST(event_time AS DATE) AS date, {canonical_region_sql("region_code")} AS region_code,
+       COUNT(application_id) AS total_applications,
+       CAST(SUM(requested_amount) AS BIGINT) AS total_requested,
+       CAST(SUM(approved_amount) AS BIGINT) AS total_approved,
+       CASE WHEN SUM(requested_amount) = 0 THEN NULL
+            ELSE CAST(SUM(approved_amount) AS DOUBLE) / CAST(SUM(requested_amount) AS DOUBLE) END
+         AS approval_rate
+FROM loan_applications
+GROUP BY 1, 2
+"""
+
+
+DAILY_REGION_SUMMARY_CANONICAL_SQL = _daily_region_summary_canonical_sql()

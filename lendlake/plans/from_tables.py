@@ -37,6 +37,10 @@ def daily_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def daily_region_summary_canonical(spark, tables_dir):
+    return apps_ops.daily_region_summary_canonical(read_applications(spark, tables_dir))
+
+
 def applications_by_date_region(spark, tables_dir):
     return apps_ops.applications_by_date_region(read_applications(spark, tables_dir))
 

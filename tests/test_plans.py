@@ -85,3 +85,12 @@ def test_no_python_in_any_report(spark, tables):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
         checked += 1
     assert checked > 60
+
+
+def test_canonical_summary_keeps_one_shuffle(spark, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(applications.daily_region_summary_canonical(read_applications(spark, tables)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert _exchanges(plan) == 1
