@@ -3,12 +3,14 @@
 Layout of a table at ``path``::
 
     path/_versions/<version>/   Parquet data of one table version
-    path/_commits/              one small JSON record per committed version
-
-A change is visible only once its commit record exists, so a failed run
-leaves nothing visible (its half-written version folder is never read).
-Loading a batch appends files to the current version; merging writes a new
-version and commits it in one step.  Single writer assumed.
+    path/_commits/              one small JSON record per change: the version it
+                                leaves current, the operation and its row counts
+
+A new version is visible only once its commit record exists, so a failed
+merge leaves nothing visible (its half-written version folder is never
+read).  Loading a batch appends files to the current version and then
+records the load; merging writes a new version and commits it in one step.
+The commit records are the table's history.  Single writer assumed.
 """
 
 from __future__ import annotations
@@ -42,10 +44,14 @@ def _remove_staging(spark: SparkSession, staged: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+_COMMIT_SCHEMA = ("seq long, version string, committed_at double, operation string, "
+                  "rows_written long, rows_quarantined long")
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The latest committed version of the table, or None when the table does not exist."""
     try:
-        log = spark.read.schema("seq long, version string, committed_at double").json(_commits(path))
+        log = spark.read.schema(_COMMIT_SCHEMA).json(_commits(path))
         last = log.orderBy(F.col("seq").desc()).select("seq", "version").first()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -54,13 +60,27 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return last["version"] if last else None
 
 
-def _commit(spark: SparkSession, path: str, version: str) -> None:
-    log_seq = time.time_ns()
-    record = spark.createDataFrame([(log_seq, version, time.time())],
-                                   "seq long, version string, committed_at double")
+def _commit(spark: SparkSession, path: str, version: str, operation: str,
+            rows_written: int | None = None, rows_quarantined: int | None = None) -> None:
+    record = spark.createDataFrame(
+        [(time.time_ns(), version, time.time(), operation, rows_written, rows_quarantined)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(_commits(path))
 
 
+def calls_table_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every recorded change of the table, oldest first.
+
+    Columns: seq (order of the changes), committed_at, operation (create,
+    import or upsert), version (current after the change), rows_written
+    (rows of the created or merged version, or rows appended by an import)
+    and rows_quarantined (batch rows rejected by the change).
+    """
+    log = spark.read.schema(_COMMIT_SCHEMA).json(_commits(path))
+    return (log.select("seq", F.timestamp_seconds("committed_at").alias("committed_at"), "operation",
+                       "version", "rows_written", "rows_quarantined")
+            .orderBy("seq"))
+
+
 def read_calls_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of the calls table."""
     version = current_version(spark, path)
@@ -76,7 +96,8 @@ def create_calls_table(spark: SparkSession, path: str, initial: DataFrame | None
     version = uuid.uuid4().hex
     rows = initial if initial is not None else spark.createDataFrame([], CALL_TABLE_SCHEMA)
     write_parquet(rows.select(*CALL_COLUMNS), _version_dir(path, version))
-    _commit(spark, path, version)
+    # Counting a freshly written Parquet folder reads only file footers.
+    _commit(spark, path, version, "create", spark.read.parquet(_version_dir(path, version)).count())
     return True
 
 
@@ -104,8 +125,11 @@ def import_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
     accepted = judged.where(F.size("reasons") == 0).select(*CALL_COLUMNS)
     version = current_version(spark, path)
     accepted.write.mode("append").parquet(_version_dir(path, version))
+    counts = judged.agg(F.count_if(F.size("reasons") == 0).alias("ok"),
+                        F.count_if(F.size("reasons") > 0).alias("bad")).first()
+    _commit(spark, path, version, "import", counts["ok"], counts["bad"])
     _remove_staging(spark, staged)
-    return {"version": version}
+    return {"version": version, "rows_written": counts["ok"], "rows_quarantined": counts["bad"]}
 
 
 def import_call_csv(spark: SparkSession, csv_path: str, path: str, quarantine: str) -> dict:
@@ -153,8 +177,10 @@ def upsert_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
                    .otherwise("bad_value").alias("reasons")))
     conflict_rows = (join_key_stats(typed, conflicts, "call_id", "_n_rows", how="left_semi")
                      .select(*CALL_COLUMNS, F.lit("conflicting_versions").alias("reasons")))
-    bad.unionByName(conflict_rows).write.mode("append").parquet(quarantine)
-    _commit(spark, path, version)
+    quarantined = bad.unionByName(conflict_rows)
+    quarantined.write.mode("append").parquet(quarantine)
+    _commit(spark, path, version, "upsert", spark.read.parquet(_version_dir(path, version)).count(),
+            quarantined.count())
     _remove_staging(spark, staged)
     return version
 

@@ -257,6 +257,15 @@ def calls_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def calls_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History of a calls table created from call_table, then loaded and merged with call_batch."""
+    run, path = _loaded_table(spark, tables_dir, "calls_table_history")
+    batch = read_call_batch(spark, tables_dir)
+    calls_table.import_call_batch(spark, batch, path, run + "/quarantine")
+    calls_table.upsert_call_batch(spark, batch, path, run + "/quarantine")
+    return calls_table.calls_table_history(spark, path)
+
+
 # ---------------------------------------------------------------- call batch
 
 def calls_batch_typed(spark, tables_dir):

@@ -325,3 +325,22 @@ def test_flat_by_submission_date_round_trip_and_pruning(spark, data_root, scratc
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(submitted_date" in plan
     assert _same_df(one_day.select(*expected.columns), expected.where(F.col("submitted_date") == F.lit(day)))
+
+
+def test_calls_table_history_records_each_change(spark, data_root, scratch):
+    tables = f"{data_root}/odd"
+    path, quarantine = scratch + "/calls", scratch + "/q"
+    initial = read_call_table(spark, tables)
+    calls_table.create_calls_table(spark, path, initial)
+    batch = read_call_batch(spark, tables)
+    loaded = calls_table.import_call_batch(spark, batch, path, quarantine)
+    after_import = calls_table.read_calls_table(spark, path).count()
+    calls_table.upsert_call_batch(spark, batch, path, quarantine)
+    history = calls_table.calls_table_history(spark, path).collect()
+    assert [h["operation"] for h in history] == ["create", "import", "upsert"]
+    assert history[0]["rows_written"] == initial.count()
+    assert history[1]["rows_written"] == loaded["rows_written"] == after_import - initial.count()
+    assert history[1]["rows_written"] + history[1]["rows_quarantined"] == batch.count()
+    assert history[2]["rows_written"] == calls_table.read_calls_table(spark, path).count()
+    assert history[1]["version"] == history[0]["version"] != history[2]["version"]
+    assert spark.read.parquet(quarantine).count() == history[1]["rows_quarantined"] + history[2]["rows_quarantined"]
