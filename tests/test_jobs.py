@@ -344,3 +344,20 @@ def test_calls_table_history_records_each_change(spark, data_root, scratch):
     assert history[2]["rows_written"] == calls_table.read_calls_table(spark, path).count()
     assert history[1]["version"] == history[0]["version"] != history[2]["version"]
     assert spark.read.parquet(quarantine).count() == history[1]["rows_quarantined"] + history[2]["rows_quarantined"]
+
+
+def test_consumer_lag_counts_records_after_the_commit(spark, data_root, scratch):
+    records = read_topic(spark, f"{data_root}/odd").cache()
+    out = scratch + "/inc"
+    before = {r["partition"]: r for r in incremental.consumer_lag(spark, records, out).collect()}
+    per_partition = {r["partition"]: (r["n"], r["hi"]) for r in records.groupBy("partition")
+                     .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("hi")).collect()}
+    assert all(before[p]["committed_offset"] is None and before[p]["n_pending"] == n
+               for p, (n, _) in per_partition.items())
+    early = records.where(F.col("offset") < 20)
+    incremental.run_incremental_flatten(spark, early, out)
+    after = {r["partition"]: r for r in incremental.consumer_lag(spark, records, out).collect()}
+    for p, (n, hi) in per_partition.items():
+        done = early.where(F.col("partition") == p).count()
+        assert after[p]["latest_offset"] == hi
+        assert after[p]["n_pending"] == n - done
