@@ -218,3 +218,17 @@ SELECT * FROM new_rows
 """
 
 CALLS_SNAPSHOT_EXPORT_SQL = "SELECT * FROM call_table"
+
+
+def quarantine_report(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Rejected batch rows per reason, from a quarantine written by imports and merges.
+
+    An import records every reason of a row (comma-separated: null_key,
+    duplicate_in_batch, exists_in_table, bad_<field>); a merge records one
+    (null_key, bad_value, conflicting_versions).  Columns: reason, n_rows
+    (rows carrying it) and n_call_ids (distinct non-null call ids among them).
+    """
+    rows = spark.read.parquet(quarantine)
+    return (rows.select("call_id", F.explode(F.split("reasons", ",")).alias("reason"))
+            .groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("call_id").alias("n_call_ids")))

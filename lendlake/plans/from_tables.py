@@ -266,6 +266,15 @@ def calls_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calls_table.calls_table_history(spark, path)
 
 
+def calls_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejections per reason after loading, then merging, call_batch into a table made from call_table."""
+    run, path = _loaded_table(spark, tables_dir, "calls_quarantine_report")
+    batch = read_call_batch(spark, tables_dir)
+    calls_table.import_call_batch(spark, batch, path, run + "/quarantine")
+    calls_table.upsert_call_batch(spark, batch, path, run + "/quarantine")
+    return calls_table.quarantine_report(spark, run + "/quarantine")
+
+
 # ---------------------------------------------------------------- call batch
 
 def calls_batch_typed(spark, tables_dir):

@@ -361,3 +361,17 @@ def test_consumer_lag_counts_records_after_the_commit(spark, data_root, scratch)
         done = early.where(F.col("partition") == p).count()
         assert after[p]["latest_offset"] == hi
         assert after[p]["n_pending"] == n - done
+
+
+def test_quarantine_report_counts_each_reason(spark, data_root, scratch):
+    tables = f"{data_root}/odd"
+    path, quarantine = scratch + "/calls", scratch + "/q"
+    calls_table.create_calls_table(spark, path, read_call_table(spark, tables))
+    batch = read_call_batch(spark, tables)
+    calls_table.import_call_batch(spark, batch, path, quarantine)
+    rows = spark.read.parquet(quarantine).collect()
+    expected = Counter(reason for r in rows for reason in r["reasons"].split(","))
+    report = {r["reason"]: r["n_rows"] for r in calls_table.quarantine_report(spark, quarantine).collect()}
+    assert report == dict(expected)
+    assert set(report) <= {"null_key", "duplicate_in_batch", "exists_in_table", "bad_call_time",
+                           "bad_duration_sec", "bad_follow_up_required"}
