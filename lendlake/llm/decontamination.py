@@ -69,11 +69,15 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
         "doc_id", "text_hash", "at", "word",
         F.slice("words", F.greatest(F.col("at") - size + 2, F.lit(1)), F.least("at", F.lit(size - 1)) + size).alias("near"))
     begin = F.least("at", F.lit(size - 1)) - F.col("place")
-    candidates = staged(
+    candidates = (
         around.join(anchors, "word").filter((begin >= 0) & (begin + F.col("length") <= F.size("near")))
         .select("doc_id", "text_hash", (F.col("at") - F.col("place")).alias("start"), "length",
-                F.array_join(F.slice("near", F.greatest(begin, F.lit(0)) + 1, F.col("length")), " ").alias("window")),
-        "candidates")
+                F.array_join(F.slice("near", F.greatest(begin, F.lit(0)) + 1, F.col("length")), " ").alias("window")))
+    # Checksums of the windows keep all but true occurrences from being written; the words decide below.
+    checksums = staged(windows.select(F.xxhash64("window").alias("checksum")).distinct()
+                       .unionByName(closing.select(F.xxhash64(F.lit("")).alias("checksum"))), "checksums")
+    candidates = staged(candidates.withColumn("checksum", F.xxhash64("window")).join(checksums, "checksum", "left_semi")
+                        .drop("checksum"), "occurrences")
     found = candidates.filter("length > 0").join(windows.select("window").distinct(), "window", "left_semi")
 
     key = ["doc_id", "text_hash"]
