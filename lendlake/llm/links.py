@@ -113,3 +113,20 @@ def checked_links(items: DataFrame, groups: DataFrame,
     found = staged(units.repartition(*order).sortWithinPartitions(*order)
                    .mapInArrow(check, "node long, links long, other long"), "links")
     return found.groupBy("node").agg(F.sum("links").alias("links")), connected_components(found.select("node", "other"))
+
+
+def classes(members: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
+    """(id, node, class_id, n_links) for each row of ``members`` (id, node).
+
+    A class is named by its smallest id.  Rows of one node are copies, linked with each
+    other.  A row without a node links with nothing and is its own class.
+    """
+    nodes = members.filter("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("weight"))
+    found = staged(nodes.join(links, "node", "left").join(components, "node", "left")
+                   .withColumn("component", F.coalesce("component", "node")), "classes")
+    names = found.groupBy("component").agg(F.min("least").alias("class_id"))
+    found = found.join(names, "component").select(
+        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
+    return members.join(found, "node", "left").select(
+        "id", "node", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from lendlake.llm.links import candidate_groups, checked_links
+from lendlake.llm.links import candidate_groups, checked_links, classes
 from lendlake.llm.staging import staged
 from lendlake.llm.text import SHINGLE_WORDS, chunks, mix, ngrams, sequence_hashes, word_hashes
 
@@ -122,14 +122,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     sets = (docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"])).select("node", "weight", "text")
             .mapInArrow(_shingle_sets(size), "node long, weight long, payload array<long>"))
     links, components = checked_links(sets, groups, jaccard_links(similarity))
-    found = (nodes.select("node", "doc_id", "weight").join(links, "node", "left").join(components, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    least = found.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    found = found.join(least, "component").select(
-        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
-    return signed.select("doc_id", "node").join(found, "node", "left").select(
-        "doc_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), "node")
+    found = classes(signed.select(F.col("doc_id").alias("id"), "node"), links, components)
+    return found.select(F.col("id").alias("doc_id"), "class_id", "n_links", "node")
 
 
 def one_of_each_class(docs: DataFrame, found: DataFrame) -> DataFrame:

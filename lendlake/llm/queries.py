@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendlake.llm import bpe, decontamination, ngram_join, pii
+from lendlake.llm import bpe, decontamination, embedding_dedup, ngram_join, pii, sharding, token_counts, url_filter
 from lendlake.llm.toxicity import toxicity_scores
 from lendlake.sources.tables import read_table
 
@@ -59,3 +59,36 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("pii_spans")).alias("spans"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 2,048 tokens."""
+    found = token_counts.token_counts(read_table(spark, tables_dir, "documents"), vocabulary_path("word_bpe_49k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 40 shards of near equal bytes."""
+    found = sharding.shards(read_table(spark, tables_dir, "documents"), count=40)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings linked at a cosine of 0.98 or more within their label, and the one of each component to keep."""
+    return embedding_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the rules above or else by likeness to what they decide."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
