@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendlake.llm import bpe, decontamination, embedding_dedup, ngram_join, pii, sharding, token_counts, url_filter
+from lendlake.llm import bpe, decontamination, embedding_dedup, ngram_join, pii, quality, sharding, token_counts, url_filter
 from lendlake.llm.toxicity import toxicity_scores
 from lendlake.sources.tables import read_table
 
@@ -92,3 +92,13 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by the rules above or else by likeness to what they decide."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of documents labelled as good, and which to keep in each language.
+
+    One labelled document in five is held out of the model.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    good = read_table(spark, tables_dir, "labels").filter((F.col("quality") == 1) & ~_held_out(F.col("doc_id")))
+    return quality.quality(docs, docs.join(good, "doc_id", "left_semi"))
