@@ -178,27 +178,30 @@ def features_of(word: str) -> list[int]:
 class Classifier:
     """Logistic regression on the distinct words of a text, with its scale set on rows kept aside."""
 
-    def __init__(self, features: list[np.ndarray], n_words: np.ndarray, labels: np.ndarray):
+    def __init__(self, features: np.ndarray, lengths: np.ndarray, n_words: np.ndarray, labels: np.ndarray):
+        """``features`` holds the features of all rows after each other, ``lengths`` how many each row has."""
         self.weights, self.bias, self.scale = np.zeros(1 << FEATURE_BITS, np.float32), -20.0, 1.0
         aside = np.arange(len(labels)) % 5 == 4
         if labels[~aside].sum() == 0:
             return
-        row = np.repeat(np.arange(len(labels)), [len(f) for f in features])
-        place, column = np.unique(np.concatenate(features), return_inverse=True)
+        # Only features of three rows or more get a weight, so only these stay in memory.
+        common = np.bincount(features, minlength=1 << FEATURE_BITS) >= 3
+        kept = common[features]
+        row = np.repeat(np.arange(len(labels), dtype=np.int32), lengths)[kept]
+        column = (np.cumsum(common, dtype=np.int32) - 1)[features[kept]]
+        del features, kept
         value = 1 / np.sqrt(np.maximum(n_words, 1))
-        fit = ~aside[row] & (np.bincount(column[~aside[row]], minlength=len(place))[column] >= 3)
-        r, c, v = row[fit], column[fit], value[row[fit]]
-        goal, n = np.where(aside, 0, labels), (~aside).sum()
-        weights, bias = np.zeros(len(place)), math.log((labels.mean() + 1e-3) / (1 - labels.mean() + 1e-3))
-        mean, spread = np.zeros(len(place)), np.zeros(len(place))
+        size, n = int(common.sum()), int((~aside).sum())
+        weights, bias = np.zeros(size), math.log((labels.mean() + 1e-3) / (1 - labels.mean() + 1e-3))
+        mean, spread = np.zeros(size), np.zeros(size)
         for step in range(1, 61):
-            logit = np.bincount(r, weights[c] * v, minlength=len(labels)) + bias
-            error = np.where(aside, 0, 1 / (1 + np.exp(-logit)) - goal) / n
-            slope = np.bincount(c, error[r] * v, minlength=len(place)) + 1e-4 * weights
+            logit = np.bincount(row, weights[column], minlength=len(labels)) * value + bias
+            error = np.where(aside, 0, 1 / (1 + np.exp(-logit)) - labels) / n
+            slope = np.bincount(column, (error * value)[row], minlength=size) + 1e-4 * weights
             mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
             weights -= 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
             bias -= 0.2 * error.sum()
-        self.weights[place] = weights
+        self.weights[common] = weights
         raw = np.bincount(row, weights[column], minlength=len(labels)) * value
         self._calibrate(raw[aside], labels[aside])
 
@@ -232,13 +235,12 @@ def fit_classifier(labelled: DataFrame, model: np.ndarray) -> Classifier:
                  pa.array(found, pa.list_(pa.int32()))], names=["toxic", "n_words", "features"])
 
     rows = (labelled.select(F.col("toxic").cast("int").alias("toxic"), "text")
-            .mapInArrow(features, "toxic int, n_words int, features array<int>").toArrow().combine_chunks())
+            .mapInArrow(features, "toxic int, n_words int, features array<int>").toArrow())
     if not rows.num_rows:
-        return Classifier([], np.zeros(0), np.zeros(0))
-    lists = rows.column("features").combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    return Classifier(np.split(lists.flatten().to_numpy(), lists.offsets.to_numpy()[1:-1] - lists.offsets[0].as_py()),
-                      rows.column("n_words").to_numpy(), rows.column("toxic").to_numpy())
+        return Classifier(np.zeros(0, np.int32), *np.zeros((3, 0), np.int64))
+    lists = pa.concat_arrays(rows.column("features").chunks)
+    return Classifier(lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()), rows.column("n_words").to_numpy(),
+                      rows.column("toxic").to_numpy())
 
 
 def bounded_sample(docs: DataFrame, labels: DataFrame, rows: int = FITTED_ROWS) -> DataFrame:
