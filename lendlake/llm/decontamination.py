@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from lendlake.llm.staging import staged
 
 WINDOW_WORDS = 10
+#: Files of a table made from the items.  With many near-empty files Spark takes it for larger than it is.
+ITEM_FILES = 4
 #: A word is a run of digits, ASCII letters and non-ASCII characters; these stand between words.
 BETWEEN = "".join(chr(i) for i in range(128) if not chr(i).isalnum())
 #: Closes the words of a text; no word can be like it.
@@ -60,7 +62,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     # The closing mark is an anchor too: it brings each text's number of words through the same join.
     closing = docs.sparkSession.range(1).select(F.lit(CLOSING).alias("word"), F.lit(0).alias("place"), F.lit(0).alias("length"))
     # A table read back from files has a known size, so Spark broadcasts it only below its threshold.
-    anchors = staged(anchors.unionByName(closing), "anchors")
+    anchors = staged(anchors.unionByName(closing).coalesce(ITEM_FILES), "anchors")
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                         F.array_append(words_of(F.col("text")), CLOSING).alias("words"))
@@ -75,7 +77,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
                 F.array_join(F.slice("near", F.greatest(begin, F.lit(0)) + 1, F.col("length")), " ").alias("window")))
     # Checksums of the windows keep all but true occurrences from being written; the words decide below.
     checksums = staged(windows.select(F.xxhash64("window").alias("checksum")).distinct()
-                       .unionByName(closing.select(F.xxhash64(F.lit("")).alias("checksum"))), "checksums")
+                       .unionByName(closing.select(F.xxhash64(F.lit("")).alias("checksum"))).coalesce(ITEM_FILES), "checksums")
     candidates = staged(candidates.withColumn("checksum", F.xxhash64("window")).join(checksums, "checksum", "left_semi")
                         .drop("checksum"), "occurrences")
     found = candidates.filter("length > 0").join(windows.select("window").distinct(), "window", "left_semi")
