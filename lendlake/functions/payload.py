@@ -9,13 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.schemas import MESSAGE_SCHEMA
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+
+from lendlake.schemas import DOCUMENT_SCHEMA, MESSAGE_SCHEMA
 
 # Strict JSON: no single quotes and no NaN/Infinity.  Leading zeros, comments,
 # unquoted names and unquoted control characters are already off by default.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # JSON white space is space, tab, line feed and carriage return.
+# Documents are read one by one, so that one that is no object does not empty the whole list.
+_READ_SCHEMA = StructType([StructField(f.name, ArrayType(VariantType())) if f.name == "documents" else f
+                           for f in MESSAGE_SCHEMA.fields])
+
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -51,11 +57,18 @@ def parse_message(text: str | Column) -> Column:
     """Parse a loan message into ``MESSAGE_SCHEMA``; null unless it is one JSON object.
 
     Inside a valid object a missing or wrongly typed field is null without
-    touching its siblings, integers must be whole and fit 32 bits, and a
+    touching its siblings (a document that is no object included), integers must be whole and fit 32 bits, and a
     string field holding a number keeps the number's text.
     """
     t = _col(text)
-    return F.when(is_json_object(t), F.from_json(t, MESSAGE_SCHEMA, STRICT_JSON))
+    typed = lambda m: m.withField("documents", F.transform(m["documents"], _document))
+    return F.when(is_json_object(t), F.transform(F.array(F.from_json(t, _READ_SCHEMA, STRICT_JSON)), typed)[0])
+
+
+def _document(element: Column) -> Column:
+    """One element of ``documents``: null stays null, and anything else that is no object has null fields."""
+    fields = [F.try_variant_get(element, f"$.{f.name}", "string").alias(f.name) for f in DOCUMENT_SCHEMA.fields]
+    return F.when(~F.is_variant_null(element), F.struct(*fields))
 
 
 def message_from_value(value: str | Column = "value") -> Column:

@@ -119,10 +119,12 @@ def sample_applications_by_region(apps: DataFrame, fraction: float = 0.01, seed:
 
     Independent per-row draws give each region (null included) its own
     binomial sample of about ``fraction`` of its rows, with no need to know
-    the strata in advance and no shuffle.  The same seed over the same input
-    files gives the same sample.
+    the strata in advance and no shuffle.  A row's draw is a hash of the seed,
+    its file and its place there, so the same seed over the same files gives
+    the same sample however they are split.  ``apps`` must be read from files.
     """
-    return apps.where(F.rand(seed) < F.lit(fraction)).select(*APPLICATION_COLUMNS)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return apps.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30))).select(*APPLICATION_COLUMNS)
 
 
 _QUALITY_INVALID_SQL = {

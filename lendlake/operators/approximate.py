@@ -1,7 +1,7 @@
 """Approximate aggregates for dashboards at large scale.
 
-Sketches keep per-group state bounded whatever the data size: HyperLogLog++
-registers for distinct counts and Greenwald-Khanna summaries for quantiles.
+Sketches keep per-group state bounded whatever the data size: theta
+sketches for distinct counts and Greenwald-Khanna summaries for quantiles.
 """
 
 from __future__ import annotations
@@ -9,36 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation; 5% error bound is about 5 sigma away.
-DISTINCT_RSD = 0.01
-# Below this estimate a day's distinct count is recomputed exactly.
-EXACT_BELOW = 1000
+# A theta sketch keeps 2^14 hashes: exact up to there, and within 5% far beyond.
+SKETCH_LOG_SIZE = 14
 # Greenwald-Khanna accuracy: rank error at most n / accuracy (here 0.01% of n).
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_customers_by_day(apps: DataFrame, rsd: float = DISTINCT_RSD,
-                                     exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct customers per calendar day, exact for small days.
-
-    A HyperLogLog++ sketch per day bounds memory for large days.  Linear
-    counting is not exact for small cardinalities, so days whose estimate is
-    below ``exact_below`` are recounted exactly: one distinct aggregate over
-    (date, customer) restricted to those days, whose customer count is small
-    by construction.  The list of small days has at most one row per day.
-    """
-    day = F.to_date("event_time").alias("date")
-    rows = apps.select(day, "customer_id")
-    sketch = rows.groupBy("date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("estimate"),
-        F.count(F.lit(1)).alias("n_rows"))
-    small_days = sketch.where(F.col("estimate") < exact_below).select("date")
-    exact = (rows.join(F.broadcast(small_days), rows.date.eqNullSafe(small_days.date), "left_semi")
-             .groupBy("date").agg(F.countDistinct("customer_id").alias("exact")))
-    joined = sketch.alias("s").join(exact.alias("e"), F.col("s.date").eqNullSafe(F.col("e.date")), "left")
-    return joined.select(F.col("s.date").alias("date"),
-                         F.coalesce(F.col("e.exact"), F.col("s.estimate")).alias("approx_customers"),
-                         F.col("s.n_rows").alias("n_rows"))
+def approx_distinct_customers_by_day(apps: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Estimated distinct customers per calendar date, in one pass with a bounded sketch per date."""
+    return (apps.groupBy(F.to_date("event_time").alias("date"))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_size)).alias("approx_customers"),
+                 F.count(F.lit(1)).alias("n_rows")))
 
 
 def approx_processing_time_quantiles(apps: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

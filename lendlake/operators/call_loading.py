@@ -15,7 +15,6 @@ from lendlake.functions.convert import (
     CHECKED_CALL_FIELDS, blank_to_null, call_bad_count, convert_call_batch, strip_space,
 )
 from lendlake.functions.timefmt import is_csv_time, parse_csv_time
-from lendlake.operators.skew import HOT_ROWS, join_key_stats
 from lendlake.schemas import CALL_COLUMNS
 
 
@@ -61,20 +60,18 @@ def classify_batch(batch: DataFrame, table: DataFrame) -> DataFrame:
     return classify_converted(convert_call_batch(batch), table)
 
 
-def classify_converted(typed: DataFrame, table: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def classify_converted(typed: DataFrame, table: DataFrame) -> DataFrame:
     """``classify_batch`` for a batch already converted by ``convert_call_batch``.
 
     The batch is read twice (rows and key counts), so pass a staged copy
-    when the raw batch is costly to read.  Rows of an id repeated on
-    ``hot_rows`` or more batch rows meet their key's counts through a
-    broadcast instead of one shuffled join task (see ``operators.skew``).
+    when the raw batch is costly to read.  Adaptive execution splits the rows
+    of an id that is repeated very often.
     """
     counts = (typed.where(F.col("call_id").isNotNull())
               .groupBy("call_id").agg(F.count(F.lit(1)).alias("n_batch_rows")))
     keys = counts.join(_table_keys(table), "call_id", "left")
     # Rows without a key skip the join: in a shuffle they would all hash to one task.
-    keyed = join_key_stats(typed.where(F.col("call_id").isNotNull()), keys, "call_id", "n_batch_rows",
-                           hot_rows=hot_rows, counts=counts)
+    keyed = typed.where(F.col("call_id").isNotNull()).join(keys, "call_id", "left")
     keyless = (typed.where(F.col("call_id").isNull())
                .withColumn("n_batch_rows", F.lit(None).cast("bigint"))
                .withColumn("in_table", F.lit(None).cast("boolean")))

@@ -16,12 +16,13 @@ def region_daily_scorecard(apps: DataFrame, call_batch: DataFrame, records: Data
     """Applications, approval rate, calls, answered calls and messages per (date, region).
 
     Each source is aggregated to one row per key first, so the two full
-    outer joins shuffle only aggregated rows (days times regions).
+    outer joins shuffle only aggregated rows (days times regions).  Calls
+    without a region have rows of their own; the other sources leave theirs out.
     """
     a = (daily_region_summary(apps)
          .where(F.col("date").isNotNull() & F.col("region_code").isNotNull())
          .select(*_KEYS, F.col("total_applications").alias("n_applications"), "approval_rate"))
-    c = (call_batch.where(is_csv_time("call_time") & F.col("region_code").isNotNull())
+    c = (call_batch.where(is_csv_time("call_time"))
          .groupBy(F.to_date(parse_csv_time("call_time")).alias("date"), F.col("region_code"))
          .agg(F.count(F.lit(1)).alias("n_calls"),
               F.count_if(F.col("call_status") == "answered").alias("n_answered")))

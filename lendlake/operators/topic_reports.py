@@ -98,7 +98,8 @@ def late_messages(records: DataFrame, threshold_sec: int = 3600) -> DataFrame:
 
     A stateless filter, so the same function runs on a stream.
     """
-    return (_delays(records).where(F.col("delay_sec") > threshold_sec)
+    exact = F.unix_micros("timestamp") - F.unix_micros("_submitted")
+    return (_delays(records).where(exact > threshold_sec * 1_000_000)
             .select("partition", "offset", "application_id", "submitted_at", "timestamp", "delay_sec"))
 
 

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.convert import call_usable, convert_call_batch
 from lendlake.operators.call_loading import SQL_CALL_FIELDS_OK, SQL_TYPED_CALL_COLUMNS, classify_converted
-from lendlake.operators.skew import join_key_stats
 from lendlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA
 from lendlake.sinks.files import write_parquet
 from lendlake.sources.files import read_csv_text
@@ -162,12 +161,11 @@ def upsert_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
     usable = typed.where(F.col("_usable") & F.col("call_id").isNotNull()).select(*CALL_COLUMNS)
     per_id = (usable.groupBy("call_id")
               .agg(F.min(F.struct(*CALL_COLUMNS[1:])).alias("_lo"),
-                   F.max(F.struct(*CALL_COLUMNS[1:])).alias("_hi"),
-                   F.count(F.lit(1)).alias("_n_rows")))
+                   F.max(F.struct(*CALL_COLUMNS[1:])).alias("_hi")))
     # All usable rows of an id are identical exactly when the least and greatest agree.
     same = F.col("_lo").eqNullSafe(F.col("_hi"))
     new_rows = per_id.where(same).select("call_id", *[F.col(f"_lo.{c}").alias(c) for c in CALL_COLUMNS[1:]])
-    conflicts = per_id.where(~same).select("call_id", "_n_rows")
+    conflicts = per_id.where(~same).select("call_id")
     merged = (table.join(new_rows.select("call_id"), "call_id", "left_anti")
               .unionByName(new_rows))
     version = uuid.uuid4().hex
@@ -175,7 +173,7 @@ def upsert_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
     bad = (typed.where(~F.col("_usable") | F.col("call_id").isNull())
            .select(*CALL_COLUMNS, F.when(F.col("call_id").isNull(), "null_key")
                    .otherwise("bad_value").alias("reasons")))
-    conflict_rows = (join_key_stats(typed, conflicts, "call_id", "_n_rows", how="left_semi")
+    conflict_rows = (usable.join(conflicts, "call_id", "left_semi")
                      .select(*CALL_COLUMNS, F.lit("conflicting_versions").alias("reasons")))
     quarantined = bad.unionByName(conflict_rows)
     quarantined.write.mode("append").parquet(quarantine)

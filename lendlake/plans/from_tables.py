@@ -453,8 +453,9 @@ def stream_hourly_loan_volume(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic table's files in ``tables_dir`` read as a stream of records."""
-    return stream_jobs.topic_stream_from_files(spark, tables_dir, file_glob="loan_topic.parquet")
+    """The topic table in ``tables_dir``, one file or a folder of files, read as a stream of records."""
+    # As a pattern the path may name a file, which a stream's plain path may not.
+    return stream_jobs.topic_stream_from_files(spark, f"{tables_dir.rstrip('/')}/loan_topic.{{parquet}}")
 
 
 # ---------------------------------------------------------------- across sources

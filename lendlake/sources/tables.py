@@ -22,30 +22,14 @@ def read_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "loan_applications")
 
 
-def spread_over_cores(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the session's default parallelism.
-
-    For inputs whose per-row work is heavy (JSON parsing) but that arrive in
-    fewer splits than there are cores, as a Kafka source's ``minPartitions``
-    does.  An input that already has enough splits is returned unchanged, so
-    on a cluster reading many files nothing is shuffled.  Round-robin
-    repartitioning sorts rows first, so a retried task gets the same rows.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the input as it is.
-        return df
-    return df if splits >= cores else df.repartition(cores)
-
-
-def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_topic(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """Loan-message topic records: key, value, topic, partition, offset, timestamp, timestampType.
 
-    Spread over the cores when the files give fewer splits (see ``spread_over_cores``).
+    ``partitions`` spreads the records over that many tasks, for files that give too
+    few splits; it shuffles the payloads, so it is off unless asked for.
     """
-    return spread_over_cores(spark, read_table(spark, tables_dir, "loan_topic"))
+    records = read_table(spark, tables_dir, "loan_topic")
+    return records.repartition(partitions) if partitions else records
 
 
 def read_call_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

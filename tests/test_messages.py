@@ -47,6 +47,7 @@ EDGE_VALUES = [
     b'{"documents": null}',
     b'{"documents": []}',
     b'{"documents": [null]}',
+    b'{"documents": ["x", {"type": "passport", "status": "verified"}, 7, [1]]}',
     b'{"documents": {"type": "passport", "status": "verified"}}',
     b'{"documents": [{"type": "passport", "status": "verified"}, {"type": "passport", "status": "verified"}]}',
     b'{"documents": [{"type": "passport"}, null, {"status": "pending", "extra": "x"}]}',
