@@ -14,6 +14,8 @@ Commands:
       Merge a raw call CSV into the keyed calls table.
   snapshot-calls TABLE TARGET
       Copy the calls table's current version to TARGET as Parquet.
+  publish INPUT SERVERS TOPIC
+      Send a JSON-lines file to a topic, only if every line is one JSON object.
   report NAME TABLES_DIR OUTPUT
       Any report of ``lendlake.plans.from_tables`` over a folder of Parquet tables, written as Parquet.
 
@@ -60,6 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     n.add_argument("table")
     n.add_argument("target")
 
+    m = sub.add_parser("publish")
+    m.add_argument("input", help="JSON-lines file, one message per line")
+    m.add_argument("servers")
+    m.add_argument("topic")
+
     r = sub.add_parser("report")
     r.add_argument("name")
     r.add_argument("tables_dir")
@@ -75,6 +82,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     from lendlake.plans import calls_table, jobs
     from lendlake.sinks.files import check_output_path, write_parquet
+    from lendlake.sinks.kafka import publish
 
     if args.command == "daily-summary":
         jobs.run_daily_region_summary(spark, args.input_csv, args.output, infer_schema=args.infer_schema)
@@ -109,6 +117,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "snapshot-calls":
         check_output_path(args.target, [args.table])
         calls_table.snapshot_calls_table(spark, calls_table.read_calls_table(spark, args.table), args.target)
+    elif args.command == "publish":
+        bad = jobs.publish_messages_file(spark, args.input, lambda df: publish(df, args.servers, args.topic))
+        if n_bad := bad.count():
+            print(f"nothing sent: {n_bad} lines are not one JSON object")
+            return 1
     elif args.command == "report":
         from lendlake.plans import from_tables
         report = getattr(from_tables, args.name, None)

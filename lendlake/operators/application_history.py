@@ -299,3 +299,82 @@ SELECT channel, COUNT(*) AS n_applications, COUNT(latency_sec) AS n_decided,
        quantile_cont(latency_sec, 0.9) FILTER (WHERE latency_sec > 0) AS p90_later_sec
 FROM per_app GROUP BY 1
 """
+
+
+def application_status_history(apps: DataFrame) -> DataFrame:
+    """Each application's decision status as unbroken periods: valid_from, valid_to (null for the last), status.
+
+    Of several rows at one time the greatest status counts.  An event that
+    repeats the current status starts no period, and null is a status of its own.
+    Rows without an application_id or event_time are left out.
+    """
+    states = (apps.where("application_id is not null and event_time is not null")
+              .groupBy("application_id", "event_time").agg(F.max("decision_status").alias("decision_status")))
+    order = Window.partitionBy("application_id").orderBy("event_time")
+    before = F.lag(F.struct("decision_status")).over(order)
+    changes = (states.withColumn("_before", before)
+               .where(F.col("_before").isNull() | ~F.col("_before.decision_status").eqNullSafe(F.col("decision_status"))))
+    return changes.select("application_id", F.col("event_time").alias("valid_from"),
+                          F.lead("event_time").over(order).alias("valid_to"), "decision_status")
+
+
+APPLICATION_STATUS_HISTORY_SQL = """
+WITH states AS (
+  SELECT application_id, event_time, MAX(decision_status) AS decision_status FROM loan_applications
+  WHERE application_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL),
+marked AS (
+  SELECT *, ROW_NUMBER() OVER w AS n, LAG(decision_status) OVER w AS before FROM states
+  WINDOW w AS (PARTITION BY application_id ORDER BY event_time))
+SELECT application_id, event_time AS valid_from,
+       LEAD(event_time) OVER (PARTITION BY application_id ORDER BY event_time) AS valid_to, decision_status
+FROM marked WHERE n = 1 OR decision_status IS DISTINCT FROM before
+"""
+
+
+def customer_exposure_at_application(apps: DataFrame) -> DataFrame:
+    """How many applications, and how much money, a customer had been granted before filing each application.
+
+    An application is filed at its first event and granted at its first approval
+    with an amount (the greatest one at that time).  Only grants strictly before
+    the filing count.  Rows without customer, application or time are left out.
+
+    A customer's events are cut into hours.  Totals of earlier hours come from one
+    row per hour, so a customer with very many applications is spread over tasks.
+    """
+    granted = (F.col("decision_status") == "approved") & F.col("approved_amount").isNotNull()
+    each = (apps.where("customer_id is not null and application_id is not null and event_time is not null")
+            .groupBy("customer_id", "application_id")
+            .agg(F.min("event_time").alias("filed_at"),
+                 F.min(F.when(granted, F.struct("event_time", (-F.col("approved_amount").cast("bigint")).alias("owed")))).alias("grant")))
+    filed = each.select("customer_id", "application_id", "filed_at", ntz_seconds("filed_at").alias("at"),
+                        F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("amount"))
+    grants = each.where("grant is not null").select(
+        "customer_id", F.lit(None).cast("string").alias("application_id"), F.lit(None).cast("timestamp_ntz").alias("filed_at"),
+        ntz_seconds("grant.event_time").alias("at"), F.lit(1).alias("n"), (-F.col("grant.owed")).alias("amount"))
+    events = filed.unionByName(grants).withColumn("hour", F.floor(F.col("at") / 3600))
+    earlier = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (events.groupBy("customer_id", "hour").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+             .select("customer_id", "hour", F.sum("n").over(earlier).alias("hours_n"), F.sum("amount").over(earlier).alias("hours_amount")))
+    within = Window.partitionBy("customer_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    total = lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    return (events.withColumns({"_n": F.sum("n").over(within), "_amount": F.sum("amount").over(within)})
+            .where("application_id is not null").join(hours, ["customer_id", "hour"])
+            .select("customer_id", "application_id", "filed_at", total("_n", "hours_n").alias("n_prior_approvals"),
+                    total("_amount", "hours_amount").alias("prior_approved")))
+
+
+CUSTOMER_EXPOSURE_AT_APPLICATION_SQL = """
+WITH usable AS (
+  SELECT * FROM loan_applications
+  WHERE customer_id IS NOT NULL AND application_id IS NOT NULL AND event_time IS NOT NULL),
+filed AS (SELECT customer_id, application_id, MIN(event_time) AS filed_at FROM usable GROUP BY ALL),
+grants AS (
+  SELECT customer_id, application_id, event_time AS granted_at, MAX(approved_amount) AS amount FROM usable
+  WHERE decision_status = 'approved' AND approved_amount IS NOT NULL
+  GROUP BY customer_id, application_id, event_time
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id, application_id ORDER BY event_time) = 1)
+SELECT f.customer_id, f.application_id, f.filed_at, COUNT(g.amount) AS n_prior_approvals,
+       COALESCE(SUM(g.amount), 0) AS prior_approved
+FROM filed f LEFT JOIN grants g ON g.customer_id = f.customer_id AND g.granted_at < f.filed_at
+GROUP BY ALL
+"""

@@ -113,6 +113,14 @@ def decision_latency_by_channel(spark, tables_dir):
     return history.decision_latency_by_channel(read_applications(spark, tables_dir))
 
 
+def application_status_history(spark, tables_dir):
+    return history.application_status_history(read_applications(spark, tables_dir))
+
+
+def customer_exposure_at_application(spark, tables_dir):
+    return history.customer_exposure_at_application(read_applications(spark, tables_dir))
+
+
 def applications_exact_duplicates(spark, tables_dir):
     return history.applications_exact_duplicates(read_applications(spark, tables_dir))
 

@@ -7,11 +7,13 @@ being read destroys the input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.convert import convert_text_columns
-from lendlake.functions.payload import decode_utf8
+from lendlake.functions.payload import decode_utf8, is_json_object
 from lendlake.functions.timefmt import message_date
 from lendlake.operators.applications import daily_region_summary
 from lendlake.operators.messages import flatten_loan_messages, flatten_text_lines, rejected_lines
@@ -169,6 +171,20 @@ def publish_loan_messages(lines: DataFrame, servers: str, topic: str) -> DataFra
     return rejected
 
 
+def publish_messages_file(spark: SparkSession, path: str, send: Callable[[DataFrame], None]) -> DataFrame:
+    """Send each line of the JSON-lines file at ``path`` as one message, only if every line is a JSON object.
+
+    ``send`` takes the messages (text column ``value``), for instance
+    ``lambda df: publish(df, servers, topic)``.  Returns the bad lines, blank
+    ones included; when there are any, nothing was sent.
+    """
+    lines = read_text_lines(spark, path)
+    bad = lines.where(~is_json_object("value"))
+    if bad.isEmpty():
+        send(lines)
+    return bad
+
+
 def quarantine_records(bad: DataFrame, folder: str) -> None:
     """Append quarantined records (with their reasons) to their own Parquet folder."""
     bad.write.mode("append").parquet(folder)
@@ -177,7 +193,7 @@ def quarantine_records(bad: DataFrame, folder: str) -> None:
 __all__ = [
     "run_daily_region_summary", "run_flatten_loan_messages", "encode_loan_messages",
     "export_loan_messages", "export_applications_partitioned", "export_calls_csv", "calls_as_text",
-    "write_deduplicated_applications", "publish_loan_messages", "quarantine_records",
+    "write_deduplicated_applications", "publish_loan_messages", "publish_messages_file", "quarantine_records",
     "read_csv_typed", "load_applications_csv", "value_misfits",
 ]
 

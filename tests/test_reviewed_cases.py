@@ -8,7 +8,7 @@ from lendlake.functions.timefmt import is_csv_time
 from lendlake.operators.application_quality import sample_applications_by_region
 from lendlake.operators.approximate import approx_distinct_customers_by_day
 from lendlake.operators.topic_reports import late_messages
-from lendlake.plans import from_tables
+from lendlake.plans import from_tables, jobs
 from lendlake.sources.tables import read_applications, read_call_batch, read_topic
 
 
@@ -51,3 +51,13 @@ def test_distinct_customers_small_large_and_absent(spark):
     found = {str(r.date): (r.approx_customers, r.n_rows) for r in approx_distinct_customers_by_day(rows).collect()}
     assert found["2026-05-01"] == (3000, 9000) and found["None"] == (0, 1)
     assert abs(found["2026-05-02"][0] - 60000) < 3000
+
+
+def test_a_file_is_published_whole_or_not_at_all(spark, scratch):
+    sent = []
+    for name, text in (("good", '{"a": 1}\n{"a": 1}\n'), ("bad", '{"a": 1}\n\n[2]\n')):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+        bad = jobs.publish_messages_file(spark, f"{scratch}/{name}", lambda df: sent.extend(r.value for r in df.collect()))
+        assert [r.value for r in bad.collect()] == ([] if name == "good" else ["", "[2]"])
+    assert sent == ['{"a": 1}', '{"a": 1}']
