@@ -2,15 +2,14 @@
 
 Layout of a table at ``path``::
 
-    path/_versions/<version>/   Parquet data of one table version
-    path/_commits/              one small JSON record per change: the version it
-                                leaves current, the operation and its row counts
-
-A new version is visible only once its commit record exists, so a failed
-merge leaves nothing visible (its half-written version folder is never
-read).  Loading a batch appends files to the current version and then
-records the load; merging writes a new version and commits it in one step.
-The commit records are the table's history.  Single writer assumed.
+    path/_data/write=<id>/day=<day>/   Parquet rows of one write, by the day in their call_id
+    path/_commits/                     one JSON record per change: the (write, day) folders that
+                                       make up the table after it, the operation and its row counts
+
+Data is visible only through a commit record, so a change that fails before
+its commit leaves the table as it was.  Loading a batch adds folders; merging
+one rewrites only the days that the batch touches (an id never changes its
+day).  The commit records are the table's history.  Single writer assumed.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.convert import call_usable, convert_call_batch
@@ -32,8 +31,8 @@ def _commits(path: str) -> str:
     return f"{path.rstrip('/')}/_commits"
 
 
-def _version_dir(path: str, version: str) -> str:
-    return f"{path.rstrip('/')}/_versions/{version}"
+def _write_dir(path: str, write: str) -> str:
+    return f"{path.rstrip('/')}/_data/write={write}"
 
 
 def _remove_staging(spark: SparkSession, staged: str) -> None:
@@ -44,26 +43,58 @@ def _remove_staging(spark: SparkSession, staged: str) -> None:
 
 
 _COMMIT_SCHEMA = ("seq long, version string, committed_at double, operation string, "
-                  "rows_written long, rows_quarantined long")
+                  "rows_written long, rows_quarantined long, "
+                  "parts array<struct<write: string, day: string, n_rows: long>>")
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The latest committed version of the table, or None when the table does not exist."""
+def _last_commit(spark: SparkSession, path: str) -> Row | None:
+    """The latest commit record, or None when the table does not exist."""
     try:
-        log = spark.read.schema(_COMMIT_SCHEMA).json(_commits(path))
-        last = log.orderBy(F.col("seq").desc()).select("seq", "version").first()
+        return spark.read.schema(_COMMIT_SCHEMA).json(_commits(path)).orderBy(F.col("seq").desc()).first()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return last["version"] if last else None
 
 
-def _commit(spark: SparkSession, path: str, version: str, operation: str,
-            rows_written: int | None = None, rows_quarantined: int | None = None) -> None:
-    record = spark.createDataFrame(
-        [(time.time_ns(), version, time.time(), operation, rows_written, rows_quarantined)], _COMMIT_SCHEMA)
+def _commit(spark: SparkSession, path: str, operation: str, parts: list[Row],
+            rows_written: int, rows_quarantined: int | None = None) -> str:
+    version = uuid.uuid4().hex
+    record = spark.createDataFrame([(time.time_ns(), version, time.time(), operation, rows_written,
+                                     rows_quarantined, parts)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(_commits(path))
+    return version
+
+
+def _call_day() -> Column:
+    """The day written in a call_id (``call_20260501_17``), or ``other`` for an id without a valid one."""
+    digits = F.regexp_extract("call_id", r"^call_([0-9]{8})_", 1)
+    return F.when(F.try_to_timestamp(digits, F.lit("yyyyMMdd")).isNotNull(), digits).otherwise("other")
+
+
+def _write_by_day(spark: SparkSession, rows: DataFrame, path: str) -> list[Row]:
+    """Write rows as a new, not yet visible set of day folders; one entry per folder written.
+
+    Rows are gathered by day, so a day makes few files; adaptive execution
+    splits a day that is too large for one task.
+    """
+    write = uuid.uuid4().hex
+    target = _write_dir(path, write)
+    by_day = rows.select(*CALL_COLUMNS, _call_day().alias("day")).hint("rebalance", F.col("day"))
+    by_day.write.partitionBy("day").parquet(target)
+    written = spark.read.schema("call_id string, day string").parquet(target)
+    return (written.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(write).alias("write"), "day", "n_rows").collect())
+
+
+def _read_parts(spark: SparkSession, path: str, parts: list[Row]) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], CALL_TABLE_SCHEMA)
+    return spark.read.schema(CALL_TABLE_SCHEMA).parquet(*[f"{_write_dir(path, p.write)}/day={p.day}" for p in parts])
+
+
+def _n_rows(parts: list[Row]) -> int:
+    return sum(p.n_rows for p in parts)
 
 
 def calls_table_history(spark: SparkSession, path: str) -> DataFrame:
@@ -71,7 +102,7 @@ def calls_table_history(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: seq (order of the changes), committed_at, operation (create,
     import or upsert), version (current after the change), rows_written
-    (rows of the created or merged version, or rows appended by an import)
+    (rows of the table after a create or merge, or rows added by an import)
     and rows_quarantined (batch rows rejected by the change).
     """
     log = spark.read.schema(_COMMIT_SCHEMA).json(_commits(path))
@@ -82,21 +113,18 @@ def calls_table_history(spark: SparkSession, path: str) -> DataFrame:
 
 def read_calls_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of the calls table."""
-    version = current_version(spark, path)
-    if version is None:
+    last = _last_commit(spark, path)
+    if last is None:
         raise FileNotFoundError(f"no calls table at {path}")
-    return spark.read.schema(CALL_TABLE_SCHEMA).parquet(_version_dir(path, version))
+    return _read_parts(spark, path, last.parts)
 
 
 def create_calls_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> bool:
     """Create the table (optionally with initial typed rows) if absent; True when created."""
-    if current_version(spark, path) is not None:
+    if _last_commit(spark, path) is not None:
         return False
-    version = uuid.uuid4().hex
-    rows = initial if initial is not None else spark.createDataFrame([], CALL_TABLE_SCHEMA)
-    write_parquet(rows.select(*CALL_COLUMNS), _version_dir(path, version))
-    # Counting a freshly written Parquet folder reads only file footers.
-    _commit(spark, path, version, "create", spark.read.parquet(_version_dir(path, version)).count())
+    parts = _write_by_day(spark, initial, path) if initial is not None else []
+    _commit(spark, path, "create", parts, _n_rows(parts))
     return True
 
 
@@ -110,35 +138,34 @@ def import_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
     nothing, because its keys are then in the table.
     """
     create_calls_table(spark, path)
-    table = read_calls_table(spark, path)
-    run = uuid.uuid4().hex
-    staged = f"{path.rstrip('/')}/_staging/{run}"
+    current = _last_commit(spark, path).parts
+    staged = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     # The raw batch is read and converted once; classification reads the staged copy twice.
     write_parquet(convert_call_batch(batch), staged + "/converted")
-    judged = classify_converted(spark.read.parquet(staged + "/converted"), table)
+    judged = classify_converted(spark.read.parquet(staged + "/converted"), _read_parts(spark, path, current))
     write_parquet(judged, staged + "/judged")
     judged = spark.read.parquet(staged + "/judged")
-    (judged.where(F.size("reasons") > 0)
-     .withColumn("reasons", F.array_join("reasons", ","))
-     .write.mode("append").parquet(quarantine))
-    accepted = judged.where(F.size("reasons") == 0).select(*CALL_COLUMNS)
-    version = current_version(spark, path)
-    accepted.write.mode("append").parquet(_version_dir(path, version))
-    counts = judged.agg(F.count_if(F.size("reasons") == 0).alias("ok"),
-                        F.count_if(F.size("reasons") > 0).alias("bad")).first()
-    _commit(spark, path, version, "import", counts["ok"], counts["bad"])
+    rejected = judged.where(F.size("reasons") > 0)
+    rejected.withColumn("reasons", F.array_join("reasons", ",")).write.mode("append").parquet(quarantine)
+    added = _write_by_day(spark, judged.where(F.size("reasons") == 0), path)
+    n_rejected = rejected.count()
+    version = _commit(spark, path, "import", current + added, _n_rows(added), n_rejected)
     _remove_staging(spark, staged)
-    return {"version": version, "rows_written": counts["ok"], "rows_quarantined": counts["bad"]}
+    return {"version": version, "rows_written": _n_rows(added), "rows_quarantined": n_rejected}
 
 
-def import_call_csv(spark: SparkSession, csv_path: str, path: str, quarantine: str) -> dict:
+def import_call_csv(spark: SparkSession, csv_path: str, path: str, quarantine: str,
+                    multi_line: bool = True) -> dict:
     """Load a headed call CSV (every field read as text) into the table at ``path``.
 
     The header must name the nine call columns in order.  Quoted fields may
     hold commas, doubled quotes and line breaks; text is kept exactly,
-    spaces included.  See ``import_call_batch`` for the checks.
+    spaces included.  Because of the line breaks each file is read by one
+    task, so a large batch should arrive as many files; where no field holds
+    a line break, ``multi_line=False`` lets Spark split the files.  See
+    ``import_call_batch`` for the checks.
     """
-    batch = read_csv_text(spark, csv_path, CALL_COLUMNS)
+    batch = read_csv_text(spark, csv_path, CALL_COLUMNS, multi_line=multi_line)
     return import_call_batch(spark, batch, path, quarantine)
 
 
@@ -148,37 +175,38 @@ def upsert_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
     A row is usable when its call_id is non-null and every field converts.
     A call_id whose usable rows are all identical gets that row as its new
     version; one whose usable rows differ is left as it was and quarantined
-    as a conflict.  Unusable rows are quarantined and change nothing.  The
-    merged table is written as a new version and committed at the end, so
-    a re-run with the same batch yields the same table.
+    as a conflict.  Unusable rows are quarantined and change nothing.  Only
+    the days of the replaced and added ids are rewritten, and a re-run with
+    the same batch yields the same table.
     """
     create_calls_table(spark, path)
-    table = read_calls_table(spark, path)
-    # Convert the batch once; the merge, the quarantine and the conflict check all read the staged copy.
+    current = _last_commit(spark, path).parts
     staged = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    write_parquet(convert_call_batch(batch).select(*CALL_COLUMNS, call_usable().alias("_usable")), staged)
-    typed = spark.read.parquet(staged)
-    usable = typed.where(F.col("_usable") & F.col("call_id").isNotNull()).select(*CALL_COLUMNS)
-    per_id = (usable.groupBy("call_id")
-              .agg(F.min(F.struct(*CALL_COLUMNS[1:])).alias("_lo"),
-                   F.max(F.struct(*CALL_COLUMNS[1:])).alias("_hi")))
-    # All usable rows of an id are identical exactly when the least and greatest agree.
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    new_rows = per_id.where(same).select("call_id", *[F.col(f"_lo.{c}").alias(c) for c in CALL_COLUMNS[1:]])
-    conflicts = per_id.where(~same).select("call_id")
-    merged = (table.join(new_rows.select("call_id"), "call_id", "left_anti")
-              .unionByName(new_rows))
-    version = uuid.uuid4().hex
-    write_parquet(merged.select(*CALL_COLUMNS), _version_dir(path, version))
-    bad = (typed.where(~F.col("_usable") | F.col("call_id").isNull())
-           .select(*CALL_COLUMNS, F.when(F.col("call_id").isNull(), "null_key")
-                   .otherwise("bad_value").alias("reasons")))
-    conflict_rows = (usable.join(conflicts, "call_id", "left_semi")
-                     .select(*CALL_COLUMNS, F.lit("conflicting_versions").alias("reasons")))
-    quarantined = bad.unionByName(conflict_rows)
-    quarantined.write.mode("append").parquet(quarantine)
-    _commit(spark, path, version, "upsert", spark.read.parquet(_version_dir(path, version)).count(),
-            quarantined.count())
+    usable = F.col("call_id").isNotNull() & F.col("_usable")
+    write_parquet(convert_call_batch(batch).select(*CALL_COLUMNS, call_usable().alias("_usable")), staged + "/typed")
+    typed = spark.read.parquet(staged + "/typed")
+    # Equal rows first, then the different versions of each id.
+    write_parquet(typed.where(usable).groupBy(*CALL_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("call_id").agg(F.count(F.lit(1)).alias("n_versions"), F.sum("n").alias("n_rows")),
+                  staged + "/ids")
+    ids = spark.read.parquet(staged + "/ids")
+    merged_ids, conflicts = ids.where("n_versions = 1"), ids.where("n_versions > 1")
+
+    days = {r.day for r in merged_ids.select(_call_day().alias("day")).distinct().collect()}
+    touched = [p for p in current if p.day in days]
+    new_rows = typed.where(usable).join(merged_ids, "call_id", "left_semi").select(*CALL_COLUMNS).distinct()
+    kept_rows = _read_parts(spark, path, touched).join(merged_ids, "call_id", "left_anti")
+    rewritten = _write_by_day(spark, kept_rows.unionByName(new_rows), path)
+
+    bad = typed.where(~usable).withColumn(
+        "reasons", F.when(F.col("call_id").isNull(), "null_key").otherwise("bad_value"))
+    conflicting = (typed.where(usable).join(conflicts, "call_id", "left_semi")
+                   .withColumn("reasons", F.lit("conflicting_versions")))
+    bad.unionByName(conflicting).select(*CALL_COLUMNS, "reasons").write.mode("append").parquet(quarantine)
+    n_rejected = typed.where(~usable).count() + (conflicts.agg(F.sum("n_rows")).first()[0] or 0)
+
+    parts = [p for p in current if p.day not in days] + rewritten
+    version = _commit(spark, path, "upsert", parts, _n_rows(parts), n_rejected)
     _remove_staging(spark, staged)
     return version
 

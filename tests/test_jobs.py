@@ -153,6 +153,44 @@ def test_upsert_is_idempotent_and_atomic(spark, data_root, scratch):
     assert reasons <= {"null_key", "bad_value", "conflicting_versions"} and "bad_value" in reasons
 
 
+def test_failed_changes_leave_the_calls_table_as_it_was(spark, data_root, scratch, monkeypatch):
+    tables, path = f"{data_root}/odd", scratch + "/calls"
+    calls_table.create_calls_table(spark, path, read_call_table(spark, tables))
+    batch = read_call_batch(spark, tables)
+
+    def crash(*args):
+        raise RuntimeError("stopped before the commit")
+
+    for change in (calls_table.import_call_batch, calls_table.upsert_call_batch):
+        with monkeypatch.context() as patch:
+            patch.setattr(calls_table, "_commit", crash)
+            with pytest.raises(RuntimeError):
+                change(spark, batch, path, scratch + "/q")
+        assert _same_df(calls_table.read_calls_table(spark, path), read_call_table(spark, tables))
+    assert calls_table.calls_table_history(spark, path).count() == 1
+
+
+def test_merge_quarantines_each_row_once_and_rewrites_only_touched_days(spark, scratch):
+    # Made-up calls: one id with two versions and an unusable row, one replaced, one new without a day in its id.
+    row = lambda i, client, duration="5": (i, "2026-05-01 10:00:00", client, None, None, None, None, duration, None)
+    schema = ", ".join(f"{c} string" for c in CALL_COLUMNS)
+    path = scratch + "/calls"
+    first = [row("call_20260501_1", "a"), row("call_20260502_1", "a"), row("call_20260503_1", "a")]
+    calls_table.import_call_batch(spark, spark.createDataFrame(first, schema), path, scratch + "/q0")
+    batch = [row("call_20260501_1", "b"), row("call_20260501_1", "c"), row("call_20260501_1", "d", "x"),
+             row("call_20260502_1", "b"), row("call_20260502_1", "b"), row("7", "e")]
+    before = set(calls_table.read_calls_table(spark, path).inputFiles())
+    calls_table.upsert_call_batch(spark, spark.createDataFrame(batch, schema), path, scratch + "/q")
+    table = calls_table.read_calls_table(spark, path)
+    assert {r.call_id: r.client_id for r in table.collect()} == {
+        "call_20260501_1": "a", "call_20260502_1": "b", "call_20260503_1": "a", "7": "e"}
+    kept = {f.split("day=")[1].split("/")[0] for f in before & set(table.inputFiles())}
+    assert kept == {"20260501", "20260503"}
+    rejected = Counter((r.client_id, r.reasons) for r in spark.read.parquet(scratch + "/q").collect())
+    assert rejected == {("b", "conflicting_versions"): 1, ("c", "conflicting_versions"): 1, ("d", "bad_value"): 1}
+    assert calls_table.calls_table_history(spark, path).collect()[-1].rows_quarantined == 3
+
+
 def test_snapshot_is_a_copy(spark, sf, scratch):
     table = read_call_table(spark, sf)
     calls_table.snapshot_calls_table(spark, table, scratch + "/snap")
@@ -342,7 +380,7 @@ def test_calls_table_history_records_each_change(spark, data_root, scratch):
     assert history[1]["rows_written"] == loaded["rows_written"] == after_import - initial.count()
     assert history[1]["rows_written"] + history[1]["rows_quarantined"] == batch.count()
     assert history[2]["rows_written"] == calls_table.read_calls_table(spark, path).count()
-    assert history[1]["version"] == history[0]["version"] != history[2]["version"]
+    assert len({h["version"] for h in history}) == 3
     assert spark.read.parquet(quarantine).count() == history[1]["rows_quarantined"] + history[2]["rows_quarantined"]
 
 
