@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MESSAGE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _col(c: str | Column) -> Column:
@@ -44,6 +43,17 @@ def message_date(text: str | Column) -> Column:
     return F.when(parse_message_time(t).isNotNull(), F.to_date(F.substring(t, 1, 10)))
 
 
+def ntz_epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp.
+
+    Built from its date and clock fields: Spark's own differences of
+    timestamps go through the session zone, where clock changes move them.
+    """
+    t = _col(ts)
+    minutes = F.unix_date(F.to_date(t)).cast("bigint") * 1440 + F.hour(t) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
 def ntz_epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    return F.floor(ntz_epoch_micros(ts) / 1_000_000).cast("bigint")

@@ -55,15 +55,10 @@ def calls_key_check(batch: DataFrame, table: DataFrame) -> DataFrame:
             .where(F.col("call_id").isNull() | (F.col("n_batch_rows") > 1) | F.col("in_table")))
 
 
-def classify_batch(batch: DataFrame, table: DataFrame) -> DataFrame:
-    """Typed batch rows with the list of reasons each would be rejected for (empty: accepted)."""
-    return classify_converted(convert_call_batch(batch), table)
-
-
 def classify_converted(typed: DataFrame, table: DataFrame) -> DataFrame:
-    """``classify_batch`` for a batch already converted by ``convert_call_batch``.
+    """Converted batch rows with the list of reasons each would be rejected for (empty: accepted).
 
-    The batch is read twice (rows and key counts), so pass a staged copy
+    ``typed`` comes from ``convert_call_batch``.  The batch is read twice (rows and key counts), so pass a staged copy
     when the raw batch is costly to read.  Adaptive execution splits the rows
     of an id that is repeated very often.
     """

@@ -11,11 +11,11 @@ spread over many window partitions instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.measures import exact_percentile, ratio
-from lendlake.functions.timefmt import ntz_epoch_seconds
+from lendlake.functions.timefmt import ntz_epoch_micros, ntz_epoch_seconds
 
 CALLBACK_WINDOW_SEC = 48 * 3600
 
@@ -158,7 +158,7 @@ ORDER BY n_calls DESC, client_id LIMIT 50
 
 def _timed_calls(calls: DataFrame) -> DataFrame:
     return (calls.where(F.col("client_id").isNotNull() & F.col("call_time").isNotNull())
-            .withColumn("_bucket", F.date_trunc("minute", "call_time")))
+            .withColumn("_bucket", F.floor(ntz_epoch_seconds("call_time") / 60)))
 
 
 def _bucket_neighbours(timed: DataFrame) -> DataFrame:
@@ -200,10 +200,6 @@ WINDOW w AS (PARTITION BY client_id ORDER BY call_time, call_id)
 """
 
 
-def _micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
-
-
 def callback_kept(calls: DataFrame, within_sec: int = CALLBACK_WINDOW_SEC) -> DataFrame:
     """For each call-back request, the client's next later call and whether it came within 48 hours."""
     timed = _timed_calls(calls).select("client_id", "call_id", "call_time", "client_response",
@@ -219,7 +215,7 @@ def callback_kept(calls: DataFrame, within_sec: int = CALLBACK_WINDOW_SEC) -> Da
     # from the start of the partition up to one microsecond before the current time.  This
     # growing frame is evaluated in one pass; a frame reaching to the unbounded end would be
     # recomputed for every row.
-    later = (Window.partitionBy("client_id", "_bucket").orderBy(_micros(F.col("call_time")).desc())
+    later = (Window.partitionBy("client_id", "_bucket").orderBy(ntz_epoch_micros("call_time").desc())
              .rangeBetween(Window.unboundedPreceding, -1))
     seq = timed.unionByName(sentinels).withColumn("next_call_time", F.min("call_time").over(later))
     gap = ntz_epoch_seconds("next_call_time") - ntz_epoch_seconds("call_time")

@@ -60,13 +60,13 @@ def flatten_parsed(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return exploded.select(*keep, *_flat_columns())
 
 
-def flatten_loan_messages(records: DataFrame) -> DataFrame:
-    """Topic records to the flat table: one row per document, 11 columns.
+def flatten_loan_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Topic records to the flat table: one row per document, 11 columns after those in ``keep``.
 
     Every record yields at least one row; a malformed record yields one
     all-null row.  Equal documents of a message give equal rows.
     """
-    return flatten_parsed(parse_records(records))
+    return flatten_parsed(parse_records(records, keep), keep)
 
 
 def flatten_text_lines(lines: DataFrame) -> DataFrame:

@@ -220,6 +220,31 @@ def snapshot_calls_table(spark: SparkSession, table: DataFrame, target: str) ->
     write_parquet(table.select(*CALL_COLUMNS), target)
 
 
+def calls_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The differences between two snapshots of the calls table, one row per changed call_id.
+
+    ``change`` is inserted, deleted or updated; ``changed_columns`` names the
+    differing columns of an update in table order (null equals null).  The
+    other columns hold the call as in ``after``, or as it was when deleted.
+    """
+    values = CALL_COLUMNS[1:]
+    old = before.select("call_id", F.struct(*values).alias("old"))
+    new = after.select("call_id", F.struct(*values).alias("new"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values]))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("updated")
+    call = F.coalesce("new", "old")
+    return (old.join(new, "call_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("call_id", change.alias("change"),
+                    F.when(change == "updated", differing).alias("changed_columns"),
+                    *[call[c].alias(c) for c in values]))
+
+
+def write_changes(before: DataFrame, after: DataFrame, target: str) -> None:
+    """Write the differences between two snapshots to ``target`` for downstream copies."""
+    write_parquet(calls_changes(before, after), target)
+
+
 # Reference SQL (DuckDB) for the table after an import, a merge and a snapshot.
 
 CALLS_IMPORT_SQL = f"""

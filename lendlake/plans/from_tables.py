@@ -10,6 +10,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators import (
@@ -274,6 +276,15 @@ def calls_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calls_table.calls_table_history(spark, path)
 
 
+def calls_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What merging call_batch changes in the calls table, written to its own folder and read back."""
+    run, path = _loaded_table(spark, tables_dir, "calls_change_feed")
+    before = calls_table.read_calls_table(spark, path)
+    calls_table.upsert_call_batch(spark, read_call_batch(spark, tables_dir), path, run + "/quarantine")
+    calls_table.write_changes(before, calls_table.read_calls_table(spark, path), run + "/changes")
+    return spark.read.parquet(run + "/changes")
+
+
 def calls_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejections per reason after loading, then merging, call_batch into a table made from call_table."""
     run, path = _loaded_table(spark, tables_dir, "calls_quarantine_report")
@@ -438,6 +449,16 @@ def flatten_topic_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
     return incremental.read_incremental_output(spark, out)
 
 
+def flatten_topic_rewind(spark: SparkSession, tables_dir: str,
+                         moment: datetime = datetime(2026, 5, 15, tzinfo=timezone.utc)) -> DataFrame:
+    """The flat rows made again by rewinding the incremental flatten to ``moment``, with their positions."""
+    out = new_run_dir(spark, "flatten_topic_rewind")
+    records = read_topic(spark, tables_dir)
+    incremental.run_incremental_flatten(spark, records, out)
+    rewound = incremental.rewind_flatten(spark, records, out, moment)
+    return incremental.read_run(spark, out, rewound["run"])
+
+
 def stream_flatten_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat rows appended by a checkpointed stream over the topic, read back."""
     run = new_run_dir(spark, "stream_flatten_to_parquet")
@@ -457,7 +478,7 @@ def stream_hourly_loan_volume(spark: SparkSession, tables_dir: str) -> DataFrame
     run = new_run_dir(spark, "stream_hourly_loan_volume")
     source = _topic_stream(spark, tables_dir)
     stream_jobs.start_hourly_loan_volume(source, run + "/hourly", run + "/checkpoint").awaitTermination()
-    return spark.read.parquet(run + "/hourly")
+    return stream_jobs.read_hourly_loan_volume(spark, run + "/hourly")
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

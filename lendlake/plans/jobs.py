@@ -78,8 +78,7 @@ def export_flat_by_submission_date(records: DataFrame, output_dir: str) -> DataF
     Rows carry ``submitted_date``, the calendar date of submitted_at when it
     is exactly yyyy-MM-ddTHH:mm:ssZ and valid (null otherwise, in the
     null-date partition).  Dashboards that show a few days then read only
-    those folders (partition pruning).  As in the application export, rows
-    are not shuffled by date: each task writes the dates it holds.
+    those folders (partition pruning).
     """
     flat = flatten_loan_messages(records)
     dated = flat.withColumn("submitted_date", message_date(F.col("submitted_at")))
@@ -101,7 +100,9 @@ def encode_loan_messages(apps: DataFrame) -> DataFrame:
         .alias("scoring"),
         documents.alias("documents"),
         F.col("decision_status").alias("decision_status"),
-        F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("submitted_at"))
+        # Cut from the text form: date_format would read a zone-less time in the session's zone.
+        F.concat(F.translate(F.substring(F.col("event_time").cast("string"), 1, 19), " ", "T"), F.lit("Z"))
+        .alias("submitted_at"))
     return apps.select("application_id", F.to_json(message, {"ignoreNullFields": "false"}).alias("value"))
 
 
@@ -113,10 +114,7 @@ def export_loan_messages(apps: DataFrame, output_dir: str) -> None:
 def export_applications_partitioned(apps: DataFrame, output_dir: str) -> DataFrame:
     """Write rows partitioned by event_date, replacing only the dates present in ``apps``.
 
-    Rows with a null event_time go to the null-date partition.  There is no
-    shuffle by date: a date can hold a large share of all rows, so every
-    task writes the dates it holds (Spark sorts each task's rows by date and
-    keeps one file open at a time).
+    Rows with a null event_time go to the null-date partition.
     """
     with_date = apps.select(*APPLICATION_COLUMNS, F.to_date("event_time").alias("event_date"))
     write_parquet_replacing_partitions(with_date, output_dir, ["event_date"])
@@ -141,15 +139,6 @@ FROM call_table
 """
 
 
-def calls_as_text(calls: DataFrame) -> DataFrame:
-    """The calls table as the text a CSV export holds (null stays null)."""
-    return calls.select(
-        "call_id", F.date_format("call_time", "yyyy-MM-dd HH:mm:ss").alias("call_time"), "client_id",
-        "region_code", "campaign_type", "call_status", "client_response",
-        F.col("duration_sec").cast("string").alias("duration_sec"),
-        F.lower(F.col("follow_up_required").cast("string")).alias("follow_up_required"))
-
-
 def write_deduplicated_applications(apps: DataFrame, output_dir: str) -> None:
     """Write each distinct application row once as Parquet."""
     write_parquet(apps.select(*APPLICATION_COLUMNS).distinct(), output_dir)
@@ -192,7 +181,7 @@ def quarantine_records(bad: DataFrame, folder: str) -> None:
 
 __all__ = [
     "run_daily_region_summary", "run_flatten_loan_messages", "encode_loan_messages",
-    "export_loan_messages", "export_applications_partitioned", "export_calls_csv", "calls_as_text",
+    "export_loan_messages", "export_applications_partitioned", "export_calls_csv",
     "write_deduplicated_applications", "publish_loan_messages", "publish_messages_file", "quarantine_records",
     "read_csv_typed", "load_applications_csv", "value_misfits",
 ]

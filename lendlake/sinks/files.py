@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -48,9 +49,11 @@ def write_parquet_replacing_partitions(df: DataFrame, path: str, partition_by: l
 
     Dynamic partition overwrite: partitions of ``path`` that the input does
     not touch are kept.  A null partition value goes to Spark's default
-    partition folder (``__HIVE_DEFAULT_PARTITION__``).
+    partition folder (``__HIVE_DEFAULT_PARTITION__``).  Rows are gathered by
+    partition value first, so each partition gets few files; adaptive
+    execution splits a value that is too large for one task.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))

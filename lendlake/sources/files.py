@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: How the source files write CSV: quotes doubled inside quoted fields, spaces kept.  With
+#: ``enforceSchema`` off, the task that reads a file fails when its header differs from the schema.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "enforceSchema": False,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "mode": "PERMISSIVE",
+}
+
+
 class HeaderMismatchError(ValueError):
     """A CSV header does not name the declared columns in the declared order."""
 
@@ -41,15 +50,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
         expected = [f.name for f in schema.fields]
         if header and header != expected:
             raise HeaderMismatchError(f"header {header} does not match {expected}")
-    return (spark.read.schema(schema)
-            .option("header", True).option("sep", sep)
-            .option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", multi_line)
-            .option("enforceSchema", False)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .option("mode", "PERMISSIVE")
-            .csv(path))
+    return spark.read.schema(schema).options(**CSV_OPTIONS, sep=sep, multiLine=multi_line).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...],

@@ -18,6 +18,7 @@ from lendlake.operators.applications import daily_region_summary
 from lendlake.operators.messages import flatten_loan_messages, parse_records
 from lendlake.operators.topic_reports import late_messages
 from lendlake.schemas import APPLICATIONS_SCHEMA, TOPIC_SCHEMA
+from lendlake.sources.files import CSV_OPTIONS
 
 
 # ---------------------------------------------------------------- sources
@@ -60,8 +61,7 @@ def applications_stream(spark: SparkSession, folder: str, fmt: str = "csv",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
-        return (reader.option("header", True)
-                .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(folder))
+        return reader.options(**CSV_OPTIONS).csv(folder)
     return reader.format(fmt).load(folder)
 
 
@@ -142,13 +142,26 @@ def hourly_loan_volume(records: DataFrame, watermark: str = "2 hours") -> DataFr
 def start_hourly_loan_volume(records: DataFrame, output_dir: str, checkpoint_dir: str,
                              watermark: str = "2 hours", available_now: bool = True,
                              interval: str | None = None) -> StreamingQuery:
-    """Append each hour's totals once the watermark has passed the end of the hour."""
-    writer = (hourly_loan_volume(records, watermark).writeStream.format("parquet")
-              .option("path", output_dir).option("checkpointLocation", checkpoint_dir)
-              .outputMode("append"))
+    """Keep each hour's totals up to date, hours still open included; read them with ``read_hourly_loan_volume``.
+
+    Every micro-batch writes the hours it changed to its own folder, which a
+    replay of that batch writes again.
+    """
+    def publish(changed: DataFrame, epoch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/epoch={epoch_id}")
+
+    writer = (hourly_loan_volume(records, watermark).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_dir).foreachBatch(publish))
     return _trigger(writer, available_now, interval).start()
 
 
+def read_hourly_loan_volume(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest totals of every hour: hour_start, hour_end, n_messages, total_amount."""
+    latest = F.max(F.struct("epoch", "n_messages", "total_amount")).alias("latest")
+    return (spark.read.parquet(output_dir).groupBy("hour_start", "hour_end").agg(latest)
+            .select("hour_start", "hour_end", "latest.n_messages", "latest.total_amount"))
+
+
 def start_late_message_report(records: DataFrame, output_dir: str, checkpoint_dir: str,
                               threshold_sec: int = 3600, available_now: bool = True,
                               interval: str | None = None) -> StreamingQuery:

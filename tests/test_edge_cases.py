@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 from lendlake.functions.timefmt import is_csv_time
 from lendlake.operators.application_quality import sample_applications_by_region
 from lendlake.operators.approximate import approx_distinct_customers_by_day
+from lendlake.operators.calls import call_gaps_per_client
 from lendlake.operators.topic_reports import late_messages
 from lendlake.plans import from_tables, jobs
+from lendlake.schemas import APPLICATION_COLUMNS, APPLICATIONS_SCHEMA
+from lendlake.sinks.files import write_csv
 from lendlake.sources.tables import read_applications, read_call_batch, read_topic
+from lendlake.streaming.jobs import applications_stream, start_daily_region_summary
 
 
 def test_late_messages_from_a_folder_of_files(spark, sf001, scratch):
@@ -61,3 +65,29 @@ def test_a_file_is_published_whole_or_not_at_all(spark, scratch):
         bad = jobs.publish_messages_file(spark, f"{scratch}/{name}", lambda df: sent.extend(r.value for r in df.collect()))
         assert [r.value for r in bad.collect()] == ([] if name == "good" else ["", "[2]"])
     assert sent == ['{"a": 1}', '{"a": 1}']
+
+
+def test_clock_change_outside_utc(spark):
+    # 02:30 does not exist in Berlin on 29 March 2026; zone-less times keep it all the same.
+    calls = spark.sql("""SELECT 'a' AS client_id, 'c' || i AS call_id, t AS call_time, 'call_back_later' AS client_response
+        FROM VALUES (1, TIMESTAMP_NTZ'2026-03-29 02:30:10'), (2, TIMESTAMP_NTZ'2026-03-29 03:30:05') AS v(i, t)""")
+    app = spark.createDataFrame([(None,) * len(APPLICATION_COLUMNS)], APPLICATIONS_SCHEMA).withColumn(
+        "event_time", F.expr("TIMESTAMP_NTZ'2026-03-29 02:30:00'"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        gaps = {r.call_id: (r.prev_call_id, r.gap_sec) for r in call_gaps_per_client(calls).collect()}
+        message = jobs.encode_loan_messages(app).first().value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert gaps == {"c1": (None, None), "c2": ("c1", 3595)}
+    assert '"submitted_at":"2026-03-29T02:30:00Z"' in message
+
+
+def test_streamed_csv_keeps_quoted_text(spark, odd, scratch):
+    apps = read_applications(spark, odd).limit(5).withColumn("region_code", F.lit('DE "NW", x'))
+    write_csv(apps.select(*APPLICATION_COLUMNS), scratch + "/landing")
+    source = applications_stream(spark, scratch + "/landing")
+    start_daily_region_summary(source, scratch + "/out", scratch + "/checkpoint").awaitTermination()
+    regions = spark.read.parquet(scratch + "/out").select("region_code").distinct().collect()
+    assert [r.region_code for r in regions] == ['DE "NW", x']

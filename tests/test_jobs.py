@@ -6,6 +6,7 @@ import json
 import math
 import os
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -214,6 +215,55 @@ def test_incremental_flatten_with_failed_run(spark, data_root, scratch):
     assert _same_df(incremental.read_incremental_output(spark, out), m.flatten_loan_messages(records))
 
 
+def test_incremental_run_asks_the_topic_only_for_new_records(spark, data_root, scratch):
+    records = read_topic(spark, f"{data_root}/odd").cache()
+    half = records.where(F.col("offset") < 20)
+    asked = []
+
+    def read(session, servers, topic, starting):
+        asked.append(starting)
+        if starting == "earliest":
+            return half
+        nexts = json.loads(starting)[topic]
+        return records.where(" or ".join(f"(partition = {p} and offset >= {o})" for p, o in nexts.items()))
+
+    for _ in range(2):
+        incremental.run_incremental_flatten_from_topic(spark, "broker:9092", "loans", scratch + "/inc", read)
+    assert asked[0] == "earliest" and len(asked) == 2
+    assert _same_df(incremental.read_incremental_output(spark, scratch + "/inc"), m.flatten_loan_messages(records))
+
+
+def test_rewind_replaces_the_range_and_can_be_repeated(spark, data_root, scratch):
+    records, out = read_topic(spark, f"{data_root}/odd").cache(), scratch + "/inc"
+    moment = datetime(2026, 5, 15, tzinfo=timezone.utc)
+    # A faulty run: payloads of the later half were lost.
+    faulty = records.withColumn("value", F.when(F.col("timestamp") < F.lit(moment), F.col("value")))
+    incremental.run_incremental_flatten(spark, faulty, out)
+    starts = {r.partition: r.low for r in records.where(F.col("timestamp") >= F.lit(moment))
+              .groupBy("partition").agg(F.min("offset").alias("low")).collect()}
+    for _ in range(2):
+        run = incremental.rewind_flatten(spark, records, out, moment)["run"]
+        assert _same_df(incremental.read_incremental_output(spark, out), m.flatten_loan_messages(records))
+    low = {r.partition: r.low for r in incremental.read_run(spark, out, run)
+           .groupBy("partition").agg(F.min("offset").alias("low")).collect()}
+    assert low == starts
+
+
+def test_changes_turn_the_old_calls_table_into_the_new(spark, data_root, scratch):
+    tables, path = f"{data_root}/odd", scratch + "/calls"
+    before = read_call_table(spark, tables).select(*CALL_COLUMNS)
+    calls_table.create_calls_table(spark, path, before)
+    calls_table.upsert_call_batch(spark, read_call_batch(spark, tables), path, scratch + "/q")
+    after = calls_table.read_calls_table(spark, path)
+    for old, new in ((before, after), (after, before)):
+        changes = calls_table.calls_changes(old, new).cache()
+        applied = (old.join(changes, "call_id", "left_anti")
+                   .unionByName(changes.where("change <> 'deleted'").select(*CALL_COLUMNS)))
+        assert _same_df(applied, new) and not changes.isEmpty()
+        assert changes.where("(change = 'updated') <> coalesce(size(changed_columns) > 0, false)").isEmpty()
+    assert calls_table.calls_changes(after, after).isEmpty()
+
+
 def _land(records, folder, part):
     records.write.mode("append").parquet(f"{folder}/part{part}")
 
@@ -250,13 +300,15 @@ def test_stream_hourly_volume_counts_only_on_time_records(spark, data_root, scra
     records = read_topic(spark, f"{data_root}/sf0.001")
     source = stream_jobs.topic_stream_from_files(spark, f"{data_root}/sf0.001", file_glob="loan_topic.parquet")
     stream_jobs.start_hourly_loan_volume(source, scratch + "/hourly", scratch + "/ckpt").awaitTermination()
-    streamed = {r["hour_start"]: r["n_messages"] for r in spark.read.parquet(scratch + "/hourly").collect()}
+    hourly = stream_jobs.read_hourly_loan_volume(spark, scratch + "/hourly")
+    streamed = {r["hour_start"]: r["n_messages"] for r in hourly.collect()}
     batch = (m.parse_records(records)
              .select(F.date_trunc("hour", F.to_timestamp(F.col("msg.submitted_at"), "yyyy-MM-dd'T'HH:mm:ssX"))
                      .alias("h"))
              .where(F.col("h").isNotNull()).groupBy("h").count().collect())
     per_hour = {r["h"]: r["count"] for r in batch}
-    assert streamed and all(n <= per_hour[h] for h, n in streamed.items())
+    # All records arrive at once, before the watermark moves: every hour appears, the last ones too.
+    assert streamed == per_hour
 
 
 def test_publish_sends_nothing_when_a_line_is_rejected(spark, data_root, monkeypatch):
