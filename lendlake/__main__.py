@@ -6,6 +6,8 @@ Commands:
       Headed application CSV to the daily regional summary (Parquet, overwritten).
   flatten INPUT OUTPUT | flatten --kafka SERVERS TOPIC OUTPUT
       Loan messages from a JSON-lines file or a topic (read once) to the flat table.
+  flatten-new SERVERS TOPIC OUTPUT
+      Scheduled run: flatten only the topic's records past the offsets committed in OUTPUT.
   stream-flatten OUTPUT CHECKPOINT (--json-dir DIR | --kafka SERVERS TOPIC) [--once]
       Continuous flatten, appending to Parquet and resuming from the checkpoint.
   import-calls BATCH_CSV TABLE QUARANTINE
@@ -44,6 +46,11 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
     f.add_argument("paths", nargs="+", help="INPUT OUTPUT, or OUTPUT with --kafka")
 
+    i = sub.add_parser("flatten-new")
+    i.add_argument("servers")
+    i.add_argument("topic")
+    i.add_argument("output")
+
     s = sub.add_parser("stream-flatten")
     s.add_argument("output")
     s.add_argument("checkpoint")
@@ -80,7 +87,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         from lendlake.session import build_session
         spark = build_session("lendlake-" + args.command)
 
-    from lendlake.plans import calls_table, jobs
+    from lendlake.plans import calls_table, incremental, jobs
     from lendlake.sinks.files import check_output_path, write_parquet
     from lendlake.sinks.kafka import publish
 
@@ -95,6 +102,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             if len(args.paths) != 2:
                 raise SystemExit("flatten takes INPUT OUTPUT")
             jobs.run_flatten_loan_messages(spark, args.paths[1], input_path=args.paths[0])
+    elif args.command == "flatten-new":
+        incremental.run_incremental_flatten_from_topic(spark, args.servers, args.topic, args.output)
     elif args.command == "stream-flatten":
         from lendlake.streaming import jobs as stream_jobs
         if args.kafka:

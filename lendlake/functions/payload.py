@@ -71,11 +71,6 @@ def _document(element: Column) -> Column:
     return F.when(~F.is_variant_null(element), F.struct(*fields))
 
 
-def message_from_value(value: str | Column = "value") -> Column:
-    """Topic value bytes to the parsed message struct (null when malformed)."""
-    return parse_message(decode_utf8(value))
-
-
 def with_computed_once(df: DataFrame, keep: tuple[str, ...] | list, value: Column, name: str) -> DataFrame:
     """``keep`` plus ``value`` as column ``name``, computed once per row.
 

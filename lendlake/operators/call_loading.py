@@ -58,9 +58,9 @@ def calls_key_check(batch: DataFrame, table: DataFrame) -> DataFrame:
 def classify_converted(typed: DataFrame, table: DataFrame) -> DataFrame:
     """Converted batch rows with the list of reasons each would be rejected for (empty: accepted).
 
-    ``typed`` comes from ``convert_call_batch``.  The batch is read twice (rows and key counts), so pass a staged copy
-    when the raw batch is costly to read.  Adaptive execution splits the rows
-    of an id that is repeated very often.
+    ``typed`` comes from ``convert_call_batch``.  It is read twice (rows and
+    key counts), so pass a staged copy when the raw batch is costly to read.
+    Adaptive execution splits the rows of an id that is repeated very often.
     """
     counts = (typed.where(F.col("call_id").isNotNull())
               .groupBy("call_id").agg(F.count(F.lit(1)).alias("n_batch_rows")))

@@ -55,3 +55,11 @@ def test_call_table_commands(spark, tables, scratch):
     assert _same(spark.read.parquet(scratch + "/snap"), imported)
     assert main(["upsert-calls", scratch + "/batch_csv", table, scratch + "/q2"], spark) == 0
     assert calls_table.read_calls_table(spark, table).select("call_id").distinct().count() >= imported.count()
+
+
+def test_flatten_new_runs_on_the_given_topic(spark, monkeypatch):
+    from lendlake.plans import incremental
+    calls = []
+    monkeypatch.setattr(incremental, "run_incremental_flatten_from_topic", lambda *args: calls.append(args[1:]))
+    assert main(["flatten-new", "broker:9092", "loans", "out"], spark) == 0
+    assert calls == [("broker:9092", "loans", "out")]
