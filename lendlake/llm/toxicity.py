@@ -36,7 +36,9 @@ _CLASSES = _DIGIT + 1
 _CLASS = {c: i + 1 for i, c in enumerate(_LETTERS)} | {str(d): _DIGIT for d in range(10)}
 _CLASS_OF_CODE = np.array([_CLASS.get(chr(i).lower(), _OTHER if chr(i).isalpha() else 0) for i in range(0x250)] + [_OTHER], np.int32)
 
-_SPACED = re.compile(r"(?<![^\W_])[^\W\d_](?:[ .*_-][^\W\d_]){2,}(?![^\W_])")
+_SIGN = rf"(?:[^\W\d_]|[{re.escape(''.join(STANDS_FOR))}])"
+_SPACED = re.compile(rf"(?<![^\W_]){_SIGN}(?:[ .*_-]{_SIGN}){{2,}}(?![^\W_])")
+_LETTER, _BREAK = re.compile(r"[^\W\d_]"), re.compile(rb"[ \n]")
 _PUNCTUATION = "".join(chr(i) for i in range(128) if not chr(i).isalnum())
 # Of a UTF-8 byte: its small letter, and whether it is part of a letter (1), of a word (2) or a look-alike (4).
 _SMALL = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -81,24 +83,38 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(stretch: str, model: np.ndarray) -> str:
-    """The likeliest spelling of a possibly disguised stretch: Viterbi over the letters it can stand for."""
+    """The likeliest spelling of a possibly disguised stretch: Viterbi over the letters it can stand for.
+
+    Single signs with something between them are also read as one word.  Words with
+    spaces between them are otherwise left as written.
+    """
     letters = stretch.lower()
-    spaced = len(letters) > 4 and all(not c.isalnum() for c in letters[1::2]) and letters[::2].isalnum()
-    mixed = not letters.isdigit()
+    readings = [_likeliest(letters, model, as_written=" " in letters)]
+    if len(letters) > 4 and not any(c.isalnum() for c in letters[1::2]) and all(c.isalnum() or c in STANDS_FOR for c in letters[::2]):
+        readings.append(_likeliest(letters[::2], model))
+    return max(readings)[1]
+
+
+def _likeliest(letters: str, model: np.ndarray, as_written: bool = False) -> tuple[float, str]:
+    """(log-probability, text) of the best path."""
     # Each step is a letter as written; a run of three or more may stand for one or two.
     steps: list[list[tuple[str, float]]] = []
-    for run in re.finditer(r"(.)\1*", letters[::2] if spaced else letters, re.DOTALL):
+    for run in re.finditer(r"(.)\1*", letters, re.DOTALL):
         char, n = run[1], len(run[0])
-        options = [(char, MEANT if char.isdigit() and mixed else 0.0), *((c, SWAPPED) for c in STANDS_FOR.get(char, ""))]
+        if as_written:
+            steps.extend([[(char, 0.0)]] * n)
+            continue
+        options = [(char, MEANT if char.isdigit() else 0.0), *((c, SWAPPED) for c in STANDS_FOR.get(char, ""))]
         if n > 2:
             steps.append([(c * k, cost + STRETCHED) for c, cost in options for k in (1, 2)]
                          + ([(char * n, 0.0)] if char.isdigit() else []))
         else:
             steps.extend([options] * n)
-    paths = {(0, 0): (0.0, "")}
+    # A path is kept as (path before, characters), so long stretches take time in their length only.
+    paths = {(0, 0): (0.0, ())}
     for options in steps:
-        longer: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+        longer: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, path) in paths.items():
             for chars, cost in options:
                 x, y, total = a, b, score + cost
                 for char in chars:
@@ -106,22 +122,35 @@ def restore(stretch: str, model: np.ndarray) -> str:
                     total += float(model[x, y, z])
                     x, y = y, z
                 if (x, y) not in longer or total > longer[x, y][0]:
-                    longer[x, y] = total, text + chars
+                    longer[x, y] = total, (path, chars)
         paths = longer
-    return max((score + float(model[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
+    score, path = max(((score + float(model[a, b, 0]), path) for (a, b), (score, path) in paths.items()), key=lambda p: p[0])
+    out = []
+    while path:
+        path, chars = path
+        out.append(chars)
+    return score, "".join(out[::-1])
 
 
 def _marks(data: np.ndarray) -> np.ndarray:
-    """Where UTF-8 bytes hint at a disguise: a look-alike before a letter, or three equal or three single letters."""
+    """Where UTF-8 bytes hint at a disguise.
+
+    That is in a word with both letters and look-alikes, at three equal letters, and at
+    three single letters or look-alikes with a letter among them.
+    """
     kind, small = _KIND[data], _SMALL[data]
-    letter, word = kind & 1, kind & 2
+    letter, word = (kind & 1).astype(bool), kind & 2
     mark = np.zeros(len(data), bool)
-    mark[:-1] = (kind[:-1] & 4).astype(bool) & letter[1:].astype(bool)
-    mark[2:] |= (small[2:] == small[1:-1]) & (small[2:] == small[:-2]) & (letter[2:] & (data[2:] < 128)).astype(bool)
-    single = letter.astype(bool)
+    if len(data):
+        begins = np.flatnonzero((data == 32) | (data == 10))
+        begins = begins if len(begins) and begins[0] == 0 else np.concatenate([[0], begins])
+        # Such a word has two bytes or more, so the place after its begin lies in it.
+        mark[begins[np.bitwise_or.reduceat(kind, begins) & 5 == 5] + 1] = True
+    mark[2:] |= (small[2:] == small[1:-1]) & (small[2:] == small[:-2]) & letter[2:] & (data[2:] < 128)
+    single = (kind & 5).astype(bool)
     single[1:] &= word[:-1] == 0
     single[:-1] &= word[1:] == 0
-    mark[4:] |= single[4:] & single[2:-2] & single[:-4]
+    mark[4:] |= single[4:] & single[2:-2] & single[:-4] & (letter[4:] | letter[2:-2] | letter[:-4])
     return mark
 
 
@@ -132,6 +161,8 @@ class Restorer:
         self.model, self.known = model, {}
 
     def _spelling(self, stretch: str) -> str:
+        if not _LETTER.search(stretch):
+            return stretch
         found = self.known.get(stretch)
         if found is None:
             if len(self.known) > 100_000:
@@ -140,7 +171,7 @@ class Restorer:
         return found
 
     def __call__(self, text: str) -> str:
-        """``text`` with each word that has a mark, and each row of single letters, in its likeliest spelling."""
+        """``text`` with each word that has a mark, and each row of single letters or look-alikes, in its likeliest spelling."""
         text = _SPACED.sub(lambda m: self._spelling(m[0]), text)
         data = text.encode()
         done, out = 0, []
@@ -148,8 +179,8 @@ class Restorer:
             if at < done:
                 continue
             begin = max(done, 1 + max(data.rfind(b" ", done, at), data.rfind(b"\n", done, at)))
-            ends = [e for e in (data.find(b" ", at), data.find(b"\n", at, at + 1000)) if e >= 0]
-            end = min(ends, default=len(data))
+            found = _BREAK.search(data, at)
+            end = found.start() if found else len(data)
             out += [data[done:begin].decode(), self._spelling(data[begin:end].decode())]
             done = end
         return "".join([*out, data[done:].decode()])

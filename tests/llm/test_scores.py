@@ -27,6 +27,16 @@ def test_disguised_words_are_restored(spark):
     assert restorer.all(["in 2024 all is well", "id1ot"]) == ["in 2024 all is well", "idiot"]
 
 
+def test_look_alikes_anywhere_in_a_word(spark):
+    # Insults and disguises are made up for the test.
+    docs = spark.createDataFrame([(i, "an idiot is an ass and says shit, or it is a 4 or a 5 on page 2024!") for i in range(40)], "doc_id int, text string")
+    restorer = toxicity.Restorer(toxicity.character_model(docs))
+    disguised = ["idio7", "a55", "shi7", "shi+", "i d 1 0 t", "1 d 1 0 7", "i.d.1.0.t", "i/d/1/0/t", "@ $ s", "an idi07!"]
+    assert restorer.all(disguised) == ["idiot", "ass", "shit", "shit", "idiot", "idiot", "idiot", "idiot", "ass", "an idiot!"]
+    written = ["page 2024!", "1 0 1 3 4", "5", "", "a 4 or a 5", "+ + +\n$5"]
+    assert restorer.all(written) == written
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (1, "", "a"), (None, "x " * 9, "a"), (2, "x", "b")], "doc_id int, text string, score string")
     none = spark.createDataFrame([], "doc_id int, toxic int")
