@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -36,10 +37,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
-_PASSAGE = re.compile(r"[^\s]+(?: [(+]?[0-9][^\s]*)*")
 _PARTS = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
-_NUMBER = re.compile(r"[+(]?[0-9][0-9 ().+/-]*[0-9]")
-_MAIL = re.compile(r"[A-Za-z0-9._%+-]+ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]+)+")
+_SENTENCE = re.compile(r"[^ ]\. ")
+_DIGITS_AND_MARKS = re.compile(r"[0-9][0-9 ().+/-]*[0-9]")
+_NUMBER = re.compile(rf"[+(]?{_DIGITS_AND_MARKS.pattern}")
+_SIGN_AND_DOMAIN = re.compile(r"(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]+)+")
+_MAIL = re.compile(rf"[A-Za-z0-9._%+-]+ ?{_SIGN_AND_DOMAIN.pattern}")
 
 
 class Span(NamedTuple):
@@ -89,23 +92,28 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 
 def passages(text: str) -> Iterator[Span]:
-    """Stretches of text that could hold a span: around an address sign or with seven digits or more."""
-    done = 0
-    for m in _DIGITS.finditer(text) if "@" not in text and "at)" not in text else re.finditer(r"[0-9@]|[(\[]at[)\]]", text):
-        if m.start() < done:
-            continue
-        begin = m.start()
-        while begin > done and not text[begin - 1].isspace():
-            begin -= 1
-        if m[0] in ("(at)", "[at]") and begin == m.start() and begin - 2 > done:
-            begin -= 2
-            while begin > done and not text[begin - 1].isspace():
+    """Stretches of text, without overlap, that hold everything with a possible kind."""
+    found = []
+    for m in _DIGITS_AND_MARKS.finditer(text):
+        if m.end() - m.start() >= 7 and (len(_DIGITS.findall(m[0])) >= 7 or len(re.findall("[0-9]+", m[0])) >= 4):
+            found.append((m.start() - (text[m.start() - 1:m.start()] in ("+", "(")), m.end()))
+    if "@" in text or "at)" in text or "at]" in text:
+        for m in _SIGN_AND_DOMAIN.finditer(text):
+            begin = last = m.start() - (text[m.start() - 1:m.start()] == " ")
+            while begin > 0 and text[begin - 1] in _LOCAL:
                 begin -= 1
-        done = _PASSAGE.match(text, begin).end()
-        if text[m.end() - 1] in ")]":
-            done = min(len(text), max(done, m.end() + 60))
-        if "@" in text[begin:done] or m[0][0] in "([" or len(_DIGITS.findall(text, begin, done)) >= 7:
-            yield Span(begin, done, "")
+            if begin < last:
+                found.append((begin, m.end()))
+        found.sort()
+    start = end = 0
+    for begin, stop in found:
+        if begin >= end:
+            if end:
+                yield Span(start, end, "")
+            start = begin
+        end = max(end, stop)
+    if end:
+        yield Span(start, end, "")
 
 
 class Candidate(NamedTuple):
@@ -150,12 +158,13 @@ def features(text: str, start: int, end: int, mail: bool) -> list[str]:
               for c in (text[start - 1:start], text[end:end + 1])]
     found = ["any", f"left {beside[0]}", f"right {beside[1]}"]
     if mail:
-        return [*found, "sign" if "@" in span else "spelled sign", f"last part {min(len(re.split('[^A-Za-z]', span)[-1]), 5)}"]
+        return [*found, "sign" if "@" in span else "spelled sign",
+                "new sentence" if _SENTENCE.search(span) else "one sentence", f"last part {min(len(re.split('[^A-Za-z]', span)[-1]), 5)}"]
     groups = re.findall("[0-9]+", span)
     digits = "".join(groups)
     marks = "".join(sorted(set(re.sub("[0-9]", "", span)) - {"+"})) or "none"
     found += [f"{len(digits)} digits", f"{min(len(groups), 6)} groups", f"marks {marks}",
-              "plus" if span[0] == "+" else "no plus"]
+              "plus" if span[0] == "+" else "no plus", f"lengths {' '.join(str(len(g)) for g in groups[:6])}"]
     if len(digits) >= 12 and passes_luhn(digits):
         found.append("checksum")
     if len(groups) == 4 and marks == ".":
@@ -182,7 +191,7 @@ def best_spans(text: str, passage: Span, weights: Weights) -> list[Span]:
     for before, end in zip(ends, ends[1:], strict=False):
         best[end] = best[before]
         for start, kind, score in ending[end]:
-            total, chain = best[max(e for e in best if e <= start)]
+            total, chain = best[ends[bisect_right(ends, start) - 1]]
             if total + score > best[end][0]:
                 best[end] = (total + score, (chain, Span(start, end, kind)))
     found, chain = [], best[ends[-1]][1]
@@ -218,14 +227,33 @@ def _gradient_step(scored, gold: set[Span], weights: Weights, rate: float) -> No
                 weights[kind, f] = weights.get((kind, f), 0.0) * (1 - 1e-3 * rate) + change
 
 
+def _other_spellings(found: str, kind: str, rng: random.Random) -> list[tuple[str, str]]:
+    """(spelling, text after it) that patterns miss, made from what a pattern found; and dates, which are no spelling of it."""
+    if kind == "email":
+        return [(found, ". Then")]
+    if kind != "phone":
+        return []
+    groups = re.findall("[0-9]+", found)
+    local = [mark.join(groups[1:]) for mark in (" ", "-", " - ", ".")] if sum(map(len, groups[1:])) >= 7 else []
+    mark, year = rng.choice("/.-"), rng.randint(1950, 2050)
+    day = mark.join(map(str, rng.choice(((year, "03", 14), (14, "03", year), (3, 4, year)))))
+    return [(found[1:], ""), ("", rng.choice((day, f"{day} - {day}", f"{year} - {year + 1}"))), *((x, "") for x in local)]
+
+
 def fit(texts: list[str], rounds: int = 4, seed: int = 3) -> Weights:
-    """Learn span weights from what the patterns find in ``texts``; a cue is hidden one time in five."""
-    rng, examples = random.Random(seed), []
+    """Learn span weights from what the patterns find in ``texts``, also spelled otherwise; a cue is hidden one time in five."""
+    rng, examples, others = random.Random(seed), [], []
     for text in texts:
         gold = set(pattern_spans(text))
         examples += [(found, gold) for p in passages(text) if (found := candidates(text, p))]
+        for span in sorted(gold)[:FITTED_PASSAGES]:
+            before, after = text[max(0, span.start - 40):span.start], text[span.end:span.end + 40]
+            for spelling, rest in _other_spellings(text[span.start:span.end], span.kind, rng):
+                changed, known = before + spelling + rest + after, Span(len(before), len(before + spelling), span.kind)
+                others += [(candidates(changed, p), {known}) for p in passages(changed) if p.start <= known.start < p.end]
         if len(examples) >= FITTED_PASSAGES:
             break
+    examples += others
     weights: Weights = {}
     for step in range(rounds):
         rng.shuffle(examples)

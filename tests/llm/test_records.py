@@ -45,6 +45,30 @@ def test_model_finds_a_spelled_sign():
     assert pii.masked(text, spans) == "mail <email> now"
 
 
+def test_passages_hold_all_that_has_a_possible_kind():
+    rng = random.Random(7)
+    parts = ["a", "b1", "7", "25", "555", "3345", "@", "(at)", "[at]", ".", "(dot)", "[dot]", " ", " ", " ", "-", "+", "(", ")", "/", "é", "\n"]
+    for _ in range(1500):  # made-up texts of the parts that matter
+        text = "".join(rng.choice(parts) for _ in range(14))
+        held = list(pii.passages(text))
+        assert all(a.end <= b.start for a, b in zip(held, held[1:]))
+        for start in range(len(text)):
+            for end in range(start + 1, len(text) + 1):
+                if pii.possible_kinds(text[start:end]):
+                    assert any(p.start <= start and end <= p.end for p in held), (text, text[start:end])
+
+
+def test_model_finds_spaced_and_spelled_forms(spark, sf001):
+    # Addresses and numbers are made up for the test.
+    texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").collect() if re.search("[0-9]{3}", r.text or "")]
+    known = pii.fit(texts)
+    for address in ("ann [at] mail.com", "ann @ mail.com", "ann@mail (dot) com", "ann (at) mail [dot] com"):
+        text = f"write to {address}. Then wait"
+        assert pii.masked(text, pii.all_spans(text, known)[1]) == "write to <email>. Then wait"
+    text = "call 555 - 713 - 3345 from 3/4/2021 - 5/4/2021"
+    assert pii.masked(text, pii.all_spans(text, known)[1]) == "call <phone> from 3/4/2021 - 5/4/2021"
+
+
 def test_shards_of_equal_bytes(spark):
     texts = ["same text"] * 500 + [f"text {i} " * (i % 40) for i in range(1500)] + [None, ""]
     docs = spark.createDataFrame([(i if i % 50 else None, t) for i, t in enumerate(texts)], "doc_id int, text string")
