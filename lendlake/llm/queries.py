@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendlake.llm import bpe, decontamination, embedding_dedup, ngram_join, pii, quality, sharding, token_counts, url_filter
+from lendlake.llm import (
+    bpe, collocations, decontamination, embedding_dedup, importance, mixing, ngram_join, pii, quality, sharding,
+    token_counts, url_filter,
+)
 from lendlake.llm.toxicity import toxicity_scores
 from lendlake.sources.tables import read_table
 
@@ -103,3 +106,21 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     good = read_table(spark, tables_dir, "labels").filter((F.col("quality") == 1) & ~_held_out(F.col("doc_id")))
     return quality.quality(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources by target weights takes from each document."""
+    found = mixing.mix(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn by how much their words resemble those of the benchmark."""
+    found = importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"),
+                                longest=1, seed=2024)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
