@@ -4,8 +4,8 @@ Input is a frame of topic records with Spark's Kafka columns (``value``
 bytes plus ``partition``, ``offset``, ``timestamp``).  The same functions
 serve a bounded read, a streaming read and the ``loan_topic`` table.
 
-Parsing is one ``from_json`` per record against a fixed schema, after a
-strict check that the payload is exactly one JSON object; nothing leaves the
+Parsing is one ``from_json`` per record against a fixed schema, which also
+tells whether the payload is exactly one JSON object; nothing leaves the
 JVM.  Records are never dropped by the flatten and never deduplicated on
 ``application_id`` (it is not a key).  Flattening is a narrow transform: no
 shuffle, so it scales with the number of input partitions.
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.payload import (
-    decode_utf8, is_json_object, parse_message, rows_with, with_computed_once,
+    decode_utf8, is_json_object, keep_last_of_repeated_names, parse_message, parse_object, rows_with, with_computed_once,
 )
 from lendlake.schemas import FLAT_COLUMNS, MESSAGE_FIELDS
 
@@ -33,6 +33,7 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``msg`` is null for a null or malformed value or one that is not a
     single JSON object.
     """
+    keep_last_of_repeated_names(records)
     return with_computed_once(records, keep, parse_message(decode_utf8("value")), "msg")
 
 
@@ -71,6 +72,7 @@ def flatten_loan_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> Dat
 
 def flatten_text_lines(lines: DataFrame) -> DataFrame:
     """Flatten a JSON-lines file read with ``spark.read.text`` (column ``value``)."""
+    keep_last_of_repeated_names(lines)
     parsed = lines.select(parse_message(F.col("value")).alias("msg"))
     return flatten_parsed(parsed)
 
@@ -171,27 +173,23 @@ def messages_parse_errors(records: DataFrame) -> DataFrame:
     exact name), type_mismatch (a present non-null field of the wrong JSON
     type).  JSON null is allowed anywhere and unknown fields are no problem.
     The payload is decoded and parsed once per record, and each field's JSON
-    type is read once; the checks combine those columns.  A valid object the
-    variant parser refuses (repeated member names) is not judged for types.
+    type is read once; the checks combine those columns.  Of a repeated field
+    the last value is judged.
     """
-    decoded = records.select("partition", "offset", "timestamp",
-                             F.col("value").isNull().alias("_null"),
-                             decode_utf8("value").alias("value"))
-    staged = decoded.select("*", is_json_object("value").alias("_object"),
-                            F.json_object_keys("value").alias("_keys"),
-                            F.try_parse_json("value").alias("_v"))
+    keep_last_of_repeated_names(records)
+    position = ["partition", "offset", "timestamp"]
+    decoded = records.select(*position, F.col("value").isNull().alias("_null"), decode_utf8("value").alias("value"))
+    parsed = with_computed_once(decoded, [*position, "value", "_null"], parse_object("value"), "_v")
+    typed = _field_types(parsed, [*position, "value", "_null", F.col("_v").isNotNull().alias("_object")])
     missing = F.lit(False)
     for f in MESSAGE_FIELDS:
-        missing = missing | ~F.array_contains("_keys", f)
-    keep = ["partition", "offset", "timestamp", "value", "_null", "_object", "_v",
-            missing.alias("_missing")]
-    typed = _field_types(staged, keep)
+        missing = missing | F.col(f"_t_{f}").isNull()
     reason = (F.when(F.col("_null"), "null_value")
               .when(~F.col("_object"), "not_object")
-              .when(F.col("_missing"), "missing_field")
-              .when(F.col("_v").isNotNull() & ~_types_ok(), "type_mismatch"))
-    return (rows_with(typed, ["partition", "offset", "timestamp", "value"], reason, "reason")
-            .select("partition", "offset", "timestamp", "reason", "value"))
+              .when(missing, "missing_field")
+              .when(~_types_ok(), "type_mismatch"))
+    return (rows_with(typed, [*position, "value"], reason, "reason")
+            .select(*position, "reason", "value"))
 
 
 # ---------------------------------------------------------------- message-level views

@@ -51,6 +51,10 @@ EDGE_VALUES = [
     b'{"documents": {"type": "passport", "status": "verified"}}',
     b'{"documents": [{"type": "passport", "status": "verified"}, {"type": "passport", "status": "verified"}]}',
     b'{"documents": [{"type": "passport"}, null, {"status": "pending", "extra": "x"}]}',
+    b'{"documents": [{"type": "passport", "type": "id", "status": "verified"}, {"type": "p2", "status": "s"}]}',
+    b'{"documents": [{"type": "a", "type": "b"}, 5, null]}, {"x": 1}',
+    b'{"documents": [{"type": "a", "type": "b"}, 5, null]}',
+    b'{"_end": "1"}',
     b'{"Application_ID": "a2", "DOCUMENTS": [{"type": "passport"}]}',
     b'{"application_id": "a3", "decision_status": "approved", "submitted_at": "2026-05-03T10:00:00Z",'
     b' "customer": {"customer_id": "c", "region": "DE-BY"}, "loan": {"amount": 10000, "term_months": 24},'
@@ -275,3 +279,12 @@ def test_arrival_delay_and_late_messages(cases):
                     for reg, v in per_region.items()]
         _check(tr.message_arrival_delay(records), expected, digits=6)
         _check(tr.late_messages(records), late)
+
+
+def test_last_value_of_a_repeated_field_is_judged(spark):
+    # Made-up payloads that write the loan twice.
+    rest = b'"application_id": "a6", "customer": {}, "scoring": {}, "documents": [], "decision_status": "x", "submitted_at": null'
+    values = [b'{%s, "loan": {"amount": 1}, "loan": 5}' % rest, b'{%s, "loan": 5, "loan": {"amount": 1}}' % rest]
+    moment = dt.datetime(2026, 5, 3, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame([(None, v, "loan_applications", 0, i, moment, 0) for i, v in enumerate(values)], TOPIC_SCHEMA)
+    assert [(r.offset, r.reason) for r in m.messages_parse_errors(records).collect()] == [(0, "type_mismatch")]

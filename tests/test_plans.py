@@ -51,14 +51,13 @@ def test_flatten_has_no_shuffle(spark, tables):
     topic_reports.late_messages, topic_reports.message_arrival_delay, topic_reports.loan_amount_histogram,
 ])
 def test_payload_parsed_once(spark, tables, report):
-    # One from_json for the message and one inside the strict single-object check.
     plan = _optimized(report(read_table(spark, tables, "loan_topic")))
-    assert plan.count("from_json") <= 2, plan
+    assert plan.count("from_json") == 1 and "json_object_keys" not in plan, plan
 
 
 def test_parse_errors_parse_once(spark, tables):
     plan = _optimized(messages.messages_parse_errors(read_table(spark, tables, "loan_topic")))
-    assert plan.count("parse_json") <= 1 and plan.count("from_json") <= 1
+    assert plan.count("parseJson") == 1 and "from_json" not in plan
 
 
 def test_hot_client_sequences_use_buckets(spark, tables):
