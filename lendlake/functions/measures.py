@@ -47,16 +47,6 @@ def amount_bin(amount: str | Column, width: int = 5000) -> Column:
     return (F.floor(_col(amount) / width) * width).cast("bigint")
 
 
-def exact_percentile(values: str | Column, p: float) -> Column:
-    """Exact percentile with linear interpolation between closest ranks.
-
-    For n sorted values v[0..n-1] this is v[k] + (p(n-1) - k)(v[k+1] - v[k]),
-    k = floor(p(n-1)).  Spark aggregates a value-to-count map per group with
-    map-side combining, so memory grows with distinct values, not rows.
-    """
-    return F.percentile(_col(values), F.lit(p))
-
-
 def decision_fields(decision: str | Column = "decision_status",
                     requested: str | Column = "requested_amount") -> tuple[Column, Column]:
     """(approved_amount, employee_review_flag) that a decision implies.

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.measures import exact_percentile
-from lendlake.functions.timefmt import ntz_epoch_seconds as ntz_seconds
+from lendlake.functions.measures import ratio
+from lendlake.functions.timefmt import ntz_epoch_micros as ntz_micros, ntz_epoch_seconds as ntz_seconds
 from lendlake.operators.applications import daily_region_summary
+from lendlake.operators.value_summary import value_summary
 from lendlake.schemas import APPLICATION_COLUMNS
 
 # Tie-break order for "the latest row of an application": greatest event_time,
@@ -267,17 +268,12 @@ def decision_latency_by_channel(apps: DataFrame) -> DataFrame:
                .select(F.col("_first.channel").alias("channel"),
                        (ntz_seconds("decided_at") - ntz_seconds(F.col("_first.event_time")))
                        .alias("latency_sec")))
-    lat = F.col("latency_sec")
-    later = F.when(lat > 0, lat)
-    return (per_app.groupBy("channel")
-            .agg(F.count(F.lit(1)).alias("n_applications"),
-                 F.count(lat).alias("n_decided"),
-                 (F.count(lat) / F.count(F.lit(1))).alias("decided_share"),
-                 F.avg(lat).alias("avg_latency_sec"),
-                 F.max(lat).alias("max_latency_sec"),
-                 F.count(later).alias("n_decided_later"),
-                 exact_percentile(later, 0.5).alias("median_later_sec"),
-                 exact_percentile(later, 0.9).alias("p90_later_sec")))
+    found = value_summary(per_app, "channel", "latency_sec", {"median_later_sec": 0.5, "p90_later_sec": 0.9},
+                          ranked=F.col("latency_sec") > 0)
+    return found.select("channel", F.col("n_rows").alias("n_applications"), F.col("n_values").alias("n_decided"),
+                        (F.col("n_values") / F.col("n_rows")).alias("decided_share"), ratio("total", "n_values").alias("avg_latency_sec"),
+                        F.col("highest").alias("max_latency_sec"), F.col("n_ranked").alias("n_decided_later"),
+                        "median_later_sec", "p90_later_sec")
 
 
 DECISION_LATENCY_BY_CHANNEL_SQL = """
@@ -378,3 +374,61 @@ SELECT f.customer_id, f.application_id, f.filed_at, COUNT(g.amount) AS n_prior_a
 FROM filed f LEFT JOIN grants g ON g.customer_id = f.customer_id AND g.granted_at < f.filed_at
 GROUP BY ALL
 """
+
+
+def time_to_decision(apps: DataFrame) -> DataFrame:
+    """The share of each channel's applications still open after each waiting time at which some were decided.
+
+    An application waits from its first event, in the channel it has there, to its first
+    approval or rejection.  One without a decision counts as waiting until the latest
+    event of any application.  Where n_decided of n_waiting are decided at wait_sec,
+    share_open falls by that part (a product-limit estimate).  Rows without an
+    application or event time are left out.
+
+    Waits are cut into hours, so that totals and products run over one row per hour,
+    then within the hour.
+    """
+    rows = apps.where("application_id is not null and event_time is not null")
+    first = F.max(F.struct((-ntz_micros("event_time")).alias("at"), "channel"))
+    decided = F.when(F.col("decision_status").isin("approved", "rejected"), ntz_micros("event_time"))
+    each = rows.groupBy("application_id").agg(first.alias("first"), F.min(decided).alias("decided_at"))
+    latest = rows.agg(F.max(ntz_micros("event_time"))).scalar()
+    waits = each.select("first.channel", F.col("decided_at").isNotNull().cast("int").alias("decided"),
+                        F.floor((F.coalesce("decided_at", latest) + F.col("first.at")) / 1_000_000).alias("wait_sec"))
+    at = (waits.groupBy("channel", "wait_sec").agg(F.count(F.lit(1)).alias("n"), F.sum("decided").alias("n_decided"))
+          .withColumn("hour", F.floor(F.col("wait_sec") / 3600)))
+
+    hour = Window.partitionBy("channel", "hour")
+    longer = hour.orderBy(F.desc("wait_sec")).rowsBetween(Window.unboundedPreceding, 0)
+    hours = Window.partitionBy("of").orderBy("in")
+    n_later = (at.groupBy(F.col("channel").alias("of"), F.col("hour").alias("in")).agg(F.sum("n").alias("n"))
+               .select("of", "in", F.coalesce(F.sum("n").over(Window.partitionBy("of").orderBy(F.desc("in")).rowsBetween(
+                   Window.unboundedPreceding, -1)), F.lit(0)).alias("n_later")))
+    same = F.col("channel").eqNullSafe(F.col("of")) & (F.col("hour") == F.col("in"))
+    stays = 1 - F.col("n_decided") / F.col("n_waiting")
+    waiting = (at.withColumn("n_waiting", F.sum("n").over(longer)).join(n_later, same).drop("of", "in")
+               .withColumn("n_waiting", F.col("n_waiting") + F.col("n_later")).where("n_decided > 0"))
+    before = (waiting.groupBy(F.col("channel").alias("of"), F.col("hour").alias("in")).agg(F.product(stays).alias("stays"))
+              .select("of", "in", F.coalesce(F.product("stays").over(hours.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)).alias("open")))
+    so_far = F.product(stays).over(hour.orderBy("wait_sec").rowsBetween(Window.unboundedPreceding, 0))
+    return waiting.withColumn("share", so_far).join(before, same).select(
+        "channel", "wait_sec", "n_waiting", "n_decided", (F.col("share") * F.col("open")).alias("share_open"))
+
+
+TIME_TO_DECISION_SQL = """
+WITH usable AS (SELECT * FROM loan_applications WHERE application_id IS NOT NULL AND event_time IS NOT NULL),
+filed AS (
+  SELECT application_id, event_time AS filed_at, MAX(channel) AS channel FROM usable GROUP BY application_id, event_time
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY application_id ORDER BY event_time) = 1),
+decided AS (SELECT application_id, MIN(event_time) AS decided_at FROM usable
+            WHERE decision_status IN ('approved', 'rejected') GROUP BY 1),
+waits AS (
+  SELECT channel, decided_at IS NOT NULL AS decided,
+         (epoch_us(COALESCE(decided_at, (SELECT MAX(event_time) FROM usable))) - epoch_us(filed_at)) // 1000000 AS wait_sec
+  FROM filed LEFT JOIN decided USING (application_id)),
+at_wait AS (SELECT channel, wait_sec, COUNT(*) AS n, COUNT(*) FILTER (WHERE decided) AS n_decided FROM waits GROUP BY ALL),
+open AS (SELECT *, CAST(SUM(n) OVER (PARTITION BY channel ORDER BY wait_sec DESC) AS BIGINT) AS n_waiting FROM at_wait)
+SELECT channel, wait_sec, n_waiting, n_decided,
+       PRODUCT(1 - n_decided / n_waiting) OVER (PARTITION BY channel ORDER BY wait_sec) AS share_open
+FROM open WHERE n_decided > 0
+"""

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.measures import application_measures, exact_percentile, ratio, score_band
+from lendlake.functions.measures import application_measures, ratio, score_band
+from lendlake.operators.value_summary import value_summary
 
 
 def _share_over(n: str, *partition: str):
@@ -262,13 +263,9 @@ FROM loan_applications GROUP BY 1
 
 def processing_time_by_channel(apps: DataFrame) -> DataFrame:
     """Exact processing-time statistics per channel: count, mean, median, p90, max."""
-    t = F.col("processing_time_sec")
-    return (apps.groupBy("channel")
-            .agg(F.count(t).alias("n_timed"),
-                 F.avg(t).alias("avg_sec"),
-                 exact_percentile(t, 0.5).alias("median_sec"),
-                 exact_percentile(t, 0.9).alias("p90_sec"),
-                 F.max(t).alias("max_sec")))
+    found = value_summary(apps, "channel", "processing_time_sec", {"median_sec": 0.5, "p90_sec": 0.9})
+    return found.select("channel", F.col("n_values").alias("n_timed"), ratio("total", "n_values").alias("avg_sec"),
+                        "median_sec", "p90_sec", F.col("highest").alias("max_sec"))
 
 
 PROCESSING_TIME_BY_CHANNEL_SQL = """

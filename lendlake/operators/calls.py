@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.measures import exact_percentile, ratio
+from lendlake.functions.measures import ratio
 from lendlake.functions.timefmt import ntz_epoch_micros, ntz_epoch_seconds
+from lendlake.operators.value_summary import value_summary
 
 CALLBACK_WINDOW_SEC = 48 * 3600
 
@@ -60,10 +61,9 @@ FROM call_table GROUP BY 1, 2
 
 def call_duration_by_status(calls: DataFrame) -> DataFrame:
     """Exact duration statistics per call status (median by linear interpolation)."""
-    d = F.col("duration_sec")
-    return (calls.groupBy("call_status")
-            .agg(F.count(F.lit(1)).alias("n_calls"), F.min(d).alias("min_sec"), F.max(d).alias("max_sec"),
-                 F.avg(d).alias("avg_sec"), exact_percentile(d, 0.5).alias("median_sec")))
+    found = value_summary(calls, "call_status", "duration_sec", {"median_sec": 0.5})
+    return found.select("call_status", F.col("n_rows").alias("n_calls"), F.col("lowest").alias("min_sec"),
+                        F.col("highest").alias("max_sec"), ratio("total", "n_values").alias("avg_sec"), "median_sec")
 
 
 CALL_DURATION_BY_STATUS_SQL = """
@@ -224,6 +224,44 @@ def callback_kept(calls: DataFrame, within_sec: int = CALLBACK_WINDOW_SEC) -> Da
                     F.coalesce(gap <= within_sec, F.lit(False)).alias("kept")))
 
 
+def contact_sessions(calls: DataFrame, gap_sec: int = 1800) -> DataFrame:
+    """Each client's calls grouped into sessions, which end where no call follows within ``gap_sec``.
+
+    Calls are first joined within each hour, then those parts across hours: a client
+    has at most a few parts an hour, so one with very many calls is spread over tasks.
+    Calls without a client or time are left out.
+    """
+    def joined(parts: DataFrame, *within: str) -> DataFrame:
+        order = Window.partitionBy("client_id", *within).orderBy("session_start")
+        pause = ntz_epoch_micros("session_start") - F.lag(ntz_epoch_micros("session_end")).over(order)
+        begins = F.coalesce(pause >= gap_sec * 1_000_000, F.lit(True)).cast("int")
+        return (parts.withColumn("_begins", begins).withColumn("_session", F.sum("_begins").over(order))
+                .groupBy("client_id", *within, "_session")
+                .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                     F.sum("n_calls").alias("n_calls"), F.max("answered").alias("answered")).drop("_session"))
+
+    answered = F.coalesce(F.col("call_status") == "answered", F.lit(False))
+    moments = (calls.where(F.col("client_id").isNotNull() & F.col("call_time").isNotNull())
+               .groupBy("client_id", F.col("call_time").alias("session_start"))
+               .agg(F.count(F.lit(1)).alias("n_calls"), F.max(answered).alias("answered"))
+               .withColumn("session_end", F.col("session_start"))
+               .withColumn("_hour", F.floor(ntz_epoch_seconds("session_start") / 3600)))
+    return joined(joined(moments, "_hour").drop("_hour")).select("client_id", "session_start", "session_end", "n_calls", "answered")
+
+
+CONTACT_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, COALESCE(epoch_us(call_time) - epoch_us(LAG(call_time) OVER w) >= 1800000000, TRUE) AS begins
+  FROM call_table WHERE client_id IS NOT NULL AND call_time IS NOT NULL
+  WINDOW w AS (PARTITION BY client_id ORDER BY call_time)),
+numbered AS (
+  SELECT *, SUM(begins::INT) OVER (PARTITION BY client_id ORDER BY call_time ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT client_id, MIN(call_time) AS session_start, MAX(call_time) AS session_end, COUNT(*) AS n_calls,
+       COALESCE(BOOL_OR(call_status = 'answered'), FALSE) AS answered
+FROM numbered GROUP BY client_id, session
+"""
+
+
 CALLBACK_KEPT_SQL = """
 SELECT r.call_id, r.client_id, r.call_time, n.next_call_time,
        COALESCE(epoch(n.next_call_time) - epoch(r.call_time) <= 172800, FALSE) AS kept

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.measures import amount_bin, exact_percentile, ratio
+from lendlake.functions.measures import amount_bin, ratio
 from lendlake.functions.timefmt import message_date, parse_message_time
 from lendlake.operators.messages import flatten_loan_messages, parse_records
+from lendlake.operators.value_summary import value_summary
 
 
 def _loans(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -84,13 +85,9 @@ def _delays(records: DataFrame) -> DataFrame:
 
 def message_arrival_delay(records: DataFrame) -> DataFrame:
     """Exact delay percentiles (submission to arrival on the topic) per region."""
-    d = F.col("delay_sec")
-    return (_delays(records).groupBy("region_code")
-            .agg(F.count(F.lit(1)).alias("n_records"),
-                 exact_percentile(d, 0.5).alias("p50_sec"),
-                 exact_percentile(d, 0.9).alias("p90_sec"),
-                 exact_percentile(d, 0.99).alias("p99_sec"),
-                 F.max(d).alias("max_sec")))
+    found = value_summary(_delays(records), "region_code", "delay_sec", {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99})
+    return found.select("region_code", F.col("n_rows").alias("n_records"), "p50_sec", "p90_sec", "p99_sec",
+                        F.col("highest").alias("max_sec"))
 
 
 def late_messages(records: DataFrame, threshold_sec: int = 3600) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs over a folder of lending tables: one function per report, each ``(spark, tables_dir)``.
 
-``tables_dir`` holds ``loan_applications``, ``loan_topic``, ``call_batch``
-and ``call_table`` as Parquet.  Each function returns a lazy DataFrame with
+``tables_dir`` holds ``loan_applications``, ``loan_topic``, ``call_batch``,
+``call_table`` and ``client_links`` as Parquet.  Each function returns a lazy DataFrame with
 the report's columns.  Jobs whose work includes writing (exports,
 quarantines, table loads, streams) write under a fresh run folder in the
 session's shared working folder (``spark.checkpoint.dir``) and return what
@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators import (
     application_history as history, application_quality as quality, applications as apps_ops,
-    approximate, call_loading, calls as calls_ops, messages as msg_ops, models, scorecard,
-    topic_reports,
+    approximate, attribution, call_loading, calls as calls_ops, identities, message_shapes,
+    messages as msg_ops, models, scorecard, topic_reports,
 )
 from lendlake.plans import calls_table, incremental, jobs
 from lendlake.schemas import CALL_BATCH_SCHEMA
 from lendlake.session import new_run_dir
 from lendlake.sinks.files import read_written_csv
 from lendlake.sources.tables import (
-    read_applications, read_call_batch, read_call_table, read_topic, table_path,
+    read_applications, read_call_batch, read_call_table, read_client_links, read_topic, table_path,
 )
 from lendlake.streaming import jobs as stream_jobs
 
@@ -107,6 +107,10 @@ def application_latest_status(spark, tables_dir):
     return history.application_latest_status(read_applications(spark, tables_dir))
 
 
+def time_to_decision(spark, tables_dir):
+    return history.time_to_decision(read_applications(spark, tables_dir))
+
+
 def review_backlog_by_day(spark, tables_dir):
     return history.review_backlog_by_day(read_applications(spark, tables_dir))
 
@@ -245,6 +249,10 @@ def call_gaps_per_client(spark, tables_dir):
     return calls_ops.call_gaps_per_client(read_call_table(spark, tables_dir))
 
 
+def contact_sessions(spark, tables_dir):
+    return calls_ops.contact_sessions(read_call_table(spark, tables_dir))
+
+
 def callback_kept(spark, tables_dir):
     return calls_ops.callback_kept(read_call_table(spark, tables_dir))
 
@@ -381,6 +389,14 @@ def message_redeliveries(spark, tables_dir):
     return msg_ops.message_redeliveries(read_topic(spark, tables_dir))
 
 
+def message_field_profile(spark, tables_dir):
+    return message_shapes.message_field_profile(read_topic(spark, tables_dir))
+
+
+def document_sets(spark, tables_dir):
+    return message_shapes.document_sets(read_topic(spark, tables_dir))
+
+
 def documents_per_message(spark, tables_dir):
     return msg_ops.documents_per_message(read_topic(spark, tables_dir))
 
@@ -489,6 +505,25 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- across sources
 
+def call_to_application_conversion(spark, tables_dir):
+    return attribution.call_to_application_conversion(
+        read_call_table(spark, tables_dir), read_client_links(spark, tables_dir), read_applications(spark, tables_dir))
+
+
+def campaign_lift(spark, tables_dir):
+    return attribution.campaign_lift(
+        read_call_table(spark, tables_dir), read_client_links(spark, tables_dir), read_applications(spark, tables_dir))
+
+
+def customer_identities(spark, tables_dir):
+    return identities.customer_identities(read_client_links(spark, tables_dir))
+
+
+def customer_profiles(spark, tables_dir):
+    return identities.customer_profiles(
+        read_client_links(spark, tables_dir), read_call_table(spark, tables_dir), read_applications(spark, tables_dir))
+
+
 def region_daily_scorecard(spark, tables_dir):
     return scorecard.region_daily_scorecard(read_applications(spark, tables_dir), read_call_batch(spark, tables_dir),
                      read_topic(spark, tables_dir))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.session import new_run_dir
+
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -91,3 +93,10 @@ def read_written_csv(spark, path: str, schema) -> DataFrame:
 def write_json_lines(df: DataFrame, path: str, column: str = "value", mode: str = "overwrite") -> None:
     """Write the already-encoded JSON text of ``column`` one object per line."""
     df.select(column).write.mode(mode).text(path)
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the session's shared folder and read back, so that later steps don't compute it again."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -40,6 +40,10 @@ def read_call_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "call_table")
 
 
+def read_client_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "client_links")
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, column: str, lower_bound, upper_bound,
                     num_partitions: int, properties: dict | None = None) -> DataFrame:
     """A database table read in ``num_partitions`` parallel range queries on ``column``.

@@ -61,7 +61,7 @@ def diff(actual, expected, digits: int = 9, limit: int = 5):
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("loan_applications", "loan_topic", "call_batch", "call_table"):
+    for t in ("loan_applications", "loan_topic", "call_batch", "call_table", "client_links"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
