@@ -13,6 +13,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import ahocorasick
@@ -21,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 #: Stands for the end of a word in the vocabulary's keys; bytes are written as the characters U+0000 to U+00FF.
 END = "Ā"
@@ -135,9 +137,30 @@ class WordSplitter:
         self.words = regex.compile(split["pattern"]["Regex"])
         special = sorted((t["content"] for t in definition["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self.definition = definition
+        self._assigned: set[str] = set()
+
+    def _knows_all(self, text: str) -> bool:
+        """Whether Python's character tables know every character of ``text``."""
+        fresh = set(text) - self._assigned
+        unknown = {c for c in fresh if unicodedata.category(c) == "Cn"}
+        self._assigned |= fresh - unknown
+        return not unknown
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(json.dumps(self.definition))
+
+    def _by_newer_tables(self, text: str) -> list[str]:
+        """The words of a text with letters newer than Python's tables, as the tokenizers library cuts them."""
+        plain = _byte_of_character()
+        pieces = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(text))
+        return ["".join(plain[c] for c in piece).encode("latin-1").decode() for piece, _ in pieces]
 
     def plain(self, text: str) -> list[str]:
         if not text.isascii():
+            if not self._knows_all(text):
+                return self._by_newer_tables(text)
             # A capital sigma becomes the ordinary small one, also at the end of a word.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.words.findall(text.lower())

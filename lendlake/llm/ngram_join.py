@@ -135,5 +135,6 @@ def one_of_each_class(docs: DataFrame, found: DataFrame) -> DataFrame:
     kept = (found.filter("node is null or doc_id <=> class_id").groupBy(F.col("doc_id").alias("id"))
             .agg((F.count(F.lit(1)) > 1).alias("repeated")))
     rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]))
-    return (rows.filter("not repeated").select(docs.columns)
-            .unionByName(rows.filter("repeated").select(docs.columns).dropDuplicates(["doc_id", "text"])))
+    own = [docs[c] for c in docs.columns]
+    return (rows.filter(~kept["repeated"]).select(own)
+            .unionByName(rows.filter(kept["repeated"]).select(own).dropDuplicates(["doc_id", "text"])))

@@ -106,7 +106,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     names are replaced.
     """
     added = ["host", "path", "rule", "verdict"]
-    urls = (pages.drop("html", *added).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    # The other columns travel as one, so that their names cannot clash with those used here.
+    others = F.struct(*[F.col(c) for c in pages.columns if c not in ("html", *added)])
+    urls = (pages.select(others.alias("page"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
             .withColumn("decided", _rule_for(rules)))
     targets = staged(urls.groupBy("host", "path").agg(F.first("decided.verdict").alias("verdict"), F.count(F.lit(1)).alias("n")),
                      "url_targets")
@@ -137,4 +139,4 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     return (urls.join(score(host_words, "host"), "host", "left").join(score(open_paths, "path"), "path", "left")
             .withColumns({"rule": F.col("decided.rule"),
                           "verdict": F.coalesce("decided.verdict", F.when(likelier >= 0, "allow").otherwise("block"))})
-            .select(*[c for c in pages.columns if c not in ("html", *added)], *added))
+            .select("page.*", *added))

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from lendlake.llm.ngram_join import bands_for, near_duplicates
+from lendlake.llm.ngram_join import bands_for, near_duplicates, one_of_each_class
 from lendlake.llm.queries import near_duplicate_documents
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -71,3 +71,9 @@ def test_no_rows(spark):
 @pytest.mark.parametrize("recall", [0.9, 0.999])
 def test_bands_reach_the_recall(recall):
     assert 1 - (1 - 0.8**5) ** bands_for(0.8, recall) >= recall
+
+
+def test_one_of_each_class_keeps_columns_of_any_name(spark):
+    text = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(2, text, 7, 8), (1, text, 5, 6), (3, None, 1, 2), (3, None, 1, 2)], "doc_id int, text string, repeated int, id int")
+    assert sorted(map(tuple, one_of_each_class(docs, near_duplicates(docs)).collect())) == [(1, text, 5, 6), (3, None, 1, 2)]

@@ -91,3 +91,22 @@ def test_segmentation():
     name = "sunmoonxlight"
     known = {(i, j - i): counts[name[i:j]] for i in range(len(name)) for j in range(i + 1, len(name) + 1) if name[i:j] in counts}
     assert url_filter.segment(name, known, sum(counts.values())) == ["sun", "moon", "x", "light"]
+
+
+def test_url_verdicts_beside_columns_of_any_name(spark):
+    names = ["path_score", "host_score", "decided", "page", "name", "word", "verdict"]
+    values = ["http://a.example.org/es/x", "<p>words</p>", *range(len(names))]
+    pages = spark.createDataFrame([(1, *values)], "page_id int, url string, html string, " + ", ".join(f"{n} int" for n in names))
+    row = url_filter.judge_urls(pages, URL_RULES).first()
+    assert [row[n] for n in names] == [0, 1, 2, 3, 4, 5, "block"]
+
+
+def test_method_judges_urls_like_those_that_rules_decide(spark):
+    # Made-up pages: shops are blocked and libraries allowed by rule, others are judged by the words of their names.
+    html = "<p>book shop library city river north example net org " * 30
+    urls = [*(f"http://{w}shop.example.org/en/1{i}" for i, w in enumerate(["book", "city", "river"] * 5)),
+            *(f"http://{w}library.org/a{i}" for i, w in enumerate(["book", "city", "river"] * 5))]
+    pages = spark.createDataFrame([(i, u, html) for i, u in enumerate([*urls, "http://northshop.net/x", "http://northlibrary.net/x"])],
+                                  "page_id int, url string, html string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, URL_RULES).collect()}
+    assert found[30] == (None, "block") and found[31] == (None, "allow")
