@@ -55,22 +55,23 @@ def calls_key_check(batch: DataFrame, table: DataFrame) -> DataFrame:
             .where(F.col("call_id").isNull() | (F.col("n_batch_rows") > 1) | F.col("in_table")))
 
 
-def classify_converted(typed: DataFrame, table: DataFrame) -> DataFrame:
+def unusable_keys(typed: DataFrame, table: DataFrame) -> DataFrame:
+    """Call ids of a converted batch that occur on several of its rows or in ``table``: call_id, n_batch_rows, in_table."""
+    counts = (typed.where(F.col("call_id").isNotNull())
+              .groupBy("call_id").agg(F.count(F.lit(1)).alias("n_batch_rows")))
+    return counts.join(_table_keys(table), "call_id", "left").where("n_batch_rows > 1 or in_table")
+
+
+def classify_converted(typed: DataFrame, unusable: DataFrame) -> DataFrame:
     """Converted batch rows with the list of reasons each would be rejected for (empty: accepted).
 
-    ``typed`` comes from ``convert_call_batch``.  It is read twice (rows and
-    key counts), so pass a staged copy when the raw batch is costly to read.
+    ``typed`` comes from ``convert_call_batch``, ``unusable`` from ``unusable_keys``.
     Adaptive execution splits the rows of an id that is repeated very often.
     """
-    counts = (typed.where(F.col("call_id").isNotNull())
-              .groupBy("call_id").agg(F.count(F.lit(1)).alias("n_batch_rows")))
-    keys = counts.join(_table_keys(table), "call_id", "left")
     # Rows without a key skip the join: in a shuffle they would all hash to one task.
-    keyed = typed.where(F.col("call_id").isNotNull()).join(keys, "call_id", "left")
-    keyless = (typed.where(F.col("call_id").isNull())
-               .withColumn("n_batch_rows", F.lit(None).cast("bigint"))
-               .withColumn("in_table", F.lit(None).cast("boolean")))
-    judged = keyed.unionByName(keyless)
+    keyed = typed.where(F.col("call_id").isNotNull()).join(unusable, "call_id", "left")
+    keyless = typed.where(F.col("call_id").isNull())
+    judged = keyed.unionByName(keyless, allowMissingColumns=True)
     reasons = F.array_compact(F.array(
         F.when(F.col("call_id").isNull(), F.lit("null_key")),
         F.when(F.col("n_batch_rows") > 1, F.lit("duplicate_in_batch")),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.convert import call_usable, convert_call_batch
-from lendlake.operators.call_loading import SQL_CALL_FIELDS_OK, SQL_TYPED_CALL_COLUMNS, classify_converted
+from lendlake.operators.call_loading import SQL_CALL_FIELDS_OK, SQL_TYPED_CALL_COLUMNS, classify_converted, unusable_keys
 from lendlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA
 from lendlake.sinks.files import write_parquet
 from lendlake.sources.files import read_csv_text
@@ -133,22 +133,24 @@ def import_call_batch(spark: SparkSession, batch: DataFrame, path: str, quaranti
 
     A row is accepted when its call_id is non-null, occurs once in the
     batch, is absent from the table and every field converts.  The whole
-    batch is judged and staged before the table is touched; rejected rows go
+    batch is judged before the table is touched; rejected rows go
     to ``quarantine`` with their reasons.  Re-running the same batch adds
     nothing, because its keys are then in the table.
     """
     create_calls_table(spark, path)
     current = _last_commit(spark, path).parts
     staged = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    # The raw batch is read and converted once; classification reads the staged copy twice.
+    # The raw batch is read and converted once.  Its ids name the days of the table to compare with.
     write_parquet(convert_call_batch(batch), staged + "/converted")
-    judged = classify_converted(spark.read.parquet(staged + "/converted"), _read_parts(spark, path, current))
-    write_parquet(judged, staged + "/judged")
-    judged = spark.read.parquet(staged + "/judged")
+    typed = spark.read.parquet(staged + "/converted")
+    days = {r.day for r in typed.where("call_id is not null").select(_call_day().alias("day")).distinct().collect()}
+    table = _read_parts(spark, path, [p for p in current if p.day in days])
+    write_parquet(unusable_keys(typed, table), staged + "/unusable")
+    judged = classify_converted(typed, spark.read.parquet(staged + "/unusable"))
     rejected = judged.where(F.size("reasons") > 0)
     rejected.withColumn("reasons", F.array_join("reasons", ",")).write.mode("append").parquet(quarantine)
     added = _write_by_day(spark, judged.where(F.size("reasons") == 0), path)
-    n_rejected = rejected.count()
+    n_rejected = typed.count() - _n_rows(added)
     version = _commit(spark, path, "import", current + added, _n_rows(added), n_rejected)
     _remove_staging(spark, staged)
     return {"version": version, "rows_written": _n_rows(added), "rows_quarantined": n_rejected}

@@ -20,9 +20,8 @@ class HeaderMismatchError(ValueError):
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV with inferred types (an extra pass over the input to infer)."""
-    return spark.read.csv(path, header=True, inferSchema=True,
-                          timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
+    """Headed CSV with inferred types (an extra pass over the input to infer), in the source files' text conventions."""
+    return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
 
 
 def read_csv_header(spark: SparkSession, path: str) -> list[str]:

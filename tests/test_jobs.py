@@ -16,7 +16,7 @@ from lendlake.operators import messages as m
 from lendlake.plans import calls_table, incremental, jobs
 from lendlake.schemas import APPLICATION_COLUMNS, APPLICATIONS_SCHEMA, CALL_BATCH_SCHEMA, CALL_COLUMNS
 from lendlake.sinks.files import UnsafeOutputError, write_csv
-from lendlake.sources.files import HeaderMismatchError
+from lendlake.sources.files import HeaderMismatchError, read_csv_inferred
 from lendlake.sources.tables import read_applications, read_call_batch, read_call_table, read_topic
 from lendlake.streaming import jobs as stream_jobs
 from tests.helpers import rows_of, same_rows
@@ -78,6 +78,14 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     assert same_rows(rows_of(back), expected)
 
 
+def test_inferred_read_of_quoted_text(spark, scratch):
+    rows = [(1, 'says "no", then leaves', 2.5), (2, " spaced ", 3.0)]
+    write_csv(spark.createDataFrame(rows, "n int, note string, amount double"), scratch + "/csv")
+    found = read_csv_inferred(spark, scratch + "/csv")
+    assert found.dtypes == [("n", "int"), ("note", "string"), ("amount", "double")]
+    assert sorted(map(tuple, found.collect())) == rows
+
+
 def test_typed_load_rejects_header_and_flags_misfits(spark, scratch):
     bad_header = scratch + "/bad_header"
     os.makedirs(bad_header)
@@ -141,6 +149,18 @@ def test_import_is_idempotent_and_quarantines(spark, data_root, scratch):
     assert rejected == 2 * batch.count() - accepted
 
 
+def test_import_reads_only_the_days_of_its_batch(spark, scratch, monkeypatch):
+    # Made-up calls of three days.
+    row = lambda call: (call, "2026-05-01 10:00:00", *[None] * 7)
+    batch = lambda *calls: spark.createDataFrame([row(c) for c in calls], CALL_BATCH_SCHEMA)
+    path, read, days = scratch + "/calls", calls_table._read_parts, []
+    calls_table.import_call_batch(spark, batch("call_20260501_1", "call_20260502_1", "call_20260503_1"), path, scratch + "/q1")
+    monkeypatch.setattr(calls_table, "_read_parts", lambda s, p, parts: (days.extend(x.day for x in parts), read(s, p, parts))[1])
+    done = calls_table.import_call_batch(spark, batch("call_20260502_1", "call_20260502_2", "call_20260504_1"), path, scratch + "/q2")
+    assert days == ["20260502"] and (done["rows_written"], done["rows_quarantined"]) == (2, 1)
+    assert calls_table.read_calls_table(spark, path).count() == 5
+
+
 def test_upsert_is_idempotent_and_atomic(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     path = scratch + "/calls"

@@ -48,13 +48,22 @@ def test_flatten_has_no_shuffle(spark, tables):
 
 @pytest.mark.parametrize("report", [
     messages.approved_with_open_documents, messages.missing_verified_passport, messages.flatten_loan_messages,
-    topic_reports.late_messages, topic_reports.message_arrival_delay, topic_reports.loan_amount_histogram,
+    topic_reports.late_messages, topic_reports.loan_amount_histogram,
 ])
 def test_payload_parsed_once(spark, tables, report):
     plan = _optimized(report(read_table(spark, tables, "loan_topic")))
     assert plan.count("from_json") == 1 and "json_object_keys" not in plan, plan
 
 
+def test_percentiles_reuse_the_counts_of_one_parse(spark, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(topic_reports.message_arrival_delay(read_table(spark, tables, "loan_topic")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("from_json") == 1 and "ReusedExchange" in plan
+
+
 def test_parse_errors_parse_once(spark, tables):
     plan = _optimized(messages.messages_parse_errors(read_table(spark, tables, "loan_topic")))
     assert plan.count("parseJson") == 1 and "from_json" not in plan
