@@ -66,15 +66,25 @@ def plain_perplexity(text, trusted):
     return math.exp(-sum(math.log(odds(v, w)) for v, w in zip(["<s>", *words], words)) / len(words))
 
 
-def test_perplexity_by_formula(spark):
+@pytest.mark.parametrize("frequent_keys", [0, 3, 1000])
+def test_perplexity_by_formula(spark, frequent_keys):
     trusted = ["a b a b c", "b c d a b", "a b c", "e"]
     texts = ["a b c", "d d", "unseen a b", "e f g h", "b"]
     docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)] + [(9, None, None)], "doc_id int, lang string, text string")
-    rows = {r.doc_id: r for r in quality.quality(docs, spark.createDataFrame([(t,) for t in trusted], "text string"), shards=3).collect()}
+    rows = {r.doc_id: r for r in quality.quality(docs, spark.createDataFrame([(t,) for t in trusted], "text string"), shards=3, frequent_keys=frequent_keys).collect()}
     assert [rows[i].perplexity for i in range(5)] == pytest.approx([plain_perplexity(t, trusted) for t in texts])
     assert rows[9].perplexity is None and not rows[9].keep
 
 
+def test_quality_of_odd_tables(spark):
+    docs = spark.createDataFrame([(1, "en", "a b", 5), (1, "en", "a b", 5), (None, None, "c", 5), (2, "en", "", 5)], "doc_id int, lang string, text string, key int")
+    trusted = spark.createDataFrame([("a b",)], "text string")
+    rows = sorted(((r.doc_id, r.n_words, r.perplexity) for r in quality.quality(docs, trusted).collect()), key=str)
+    assert len(rows) == 4 and rows[0] == rows[1] and rows[0][2] < rows[3][2] and rows[2] == (2, 0, None)
+    assert [r.perplexity for r in quality.quality(docs.limit(1), trusted.limit(0)).collect()] == [1.0]
+    assert quality.quality(docs.limit(0), trusted).count() == 0
+
+
 def test_rules_and_hosts(spark):
     urls = [None, "no scheme", "http://A.Example.ORG/es/1?x", "https://example.org/en/12", "https://example.org/en/2#y", "ftp://notorg/fr/",
             "http://x.com/de/", "http://x.com/fr/a", "http://org", "http://org/"]
