@@ -4,7 +4,8 @@ A source's target asks for each of its documents a fractional number of copies.
 fractions are rounded by pivotal sampling: two documents trade words, one gaining
 what the other loses, until one of them has a whole number of copies.  Each block of
 documents leaves at most one open document per source; these meet in larger blocks, up
-a tree, until a source has one left.  So a source misses its target by less than a document.
+a tree, until a source has one left.  Long documents go first, and each is drawn up or
+down by its fraction once, so that the last open document is a short one.  So a source misses its target by less than a document.
 """
 
 from __future__ import annotations
@@ -78,11 +79,13 @@ def _settle(batches) -> Iterator[pa.RecordBatch]:
                 continue
             other = held.pop(row["source"], None)
             if other:
-                row["part"], other["part"] = trade(row["size"], row["part"], other["size"], other["part"], row["draw"])
+                # The open document, mostly the larger one, heads for its end until it is settled.
+                other["part"], row["part"] = trade(other["size"], other["part"], row["size"], row["part"], 0.0 if other["up"] else 1.0)
                 if 0 < other["part"] < 1:
                     row, other = other, row
                 done.append(other)
             if 0 < row["part"] < 1:
+                row.setdefault("up", row["draw"] < row["part"])
                 held[row["source"]] = row
             else:
                 done.append(row)
