@@ -3,7 +3,7 @@
 Random projections take a vector to points in eight dimensions, and the nearest points
 of the E8 lattice, the densest packing there, are its key in a table.  A vector also
 probes the neighbouring cells it is closest to.  Vectors that share a key in any table
-meet in a candidate group, where cosines are computed in double precision.
+meet, and their cosines are computed in double precision.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from lendlake.llm.links import candidate_groups, checked_links, classes
+from lendlake.llm.links import checked_links, classes, meetings
 from lendlake.llm.staging import staged
 from lendlake.llm.text import mix
 
@@ -121,8 +121,8 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.98) -> DataFram
     usable = hashed.filter("node is not null")
     weights = usable.groupBy("node").agg(F.count(F.lit(1)).alias("weight"), F.min("vec_id").alias("vec_id"))
     one = staged(usable.join(weights, ["node", "vec_id"]).select("node", "weight", "keys", "payload"), "lattice_nodes")
-    groups = staged(candidate_groups(one.select("node", F.explode("keys").alias("key")).distinct()), "lattice_groups")
-    links, components = checked_links(one.select("node", "weight", "payload"), groups, cosine_links(similarity))
+    met = staged(meetings(one.select("node", F.explode("keys").alias("key")).distinct()), "lattice_meetings")
+    links, components = checked_links(one.select("node", "weight", "payload"), met, cosine_links(similarity))
     return classes(hashed.select(F.col("vec_id").alias("id"), "node"), links, components).select(
         F.col("id").alias("vec_id"), "n_links", F.col("class_id").alias("component_id"),
         F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))

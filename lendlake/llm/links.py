@@ -1,9 +1,10 @@
-"""Groups of linked items: connected components, and exact checks inside candidate groups.
+"""Groups of linked items: connected components, and exact checks of items that share hash keys.
 
 Both near-duplicate operators find candidates by shared hash keys and then check
-them here.  An item travels once to its candidate group, not once per shared key,
-and the links inside a group are counted where they are found, so no list of all
-pairs ever exists.
+them here.  The items of a key meet at the key's smallest item, so two items meet only
+if both share keys with a third, or with each other: chains of keys add nothing.  An item
+travels once to each such meeting, not once per key.  Links are counted where they are
+found, so no list of all pairs ever exists.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from lendlake.llm.staging import key_runs, staged
 
-#: Items of one side of a checked block; a larger candidate group is cut into pairs of blocks.
+#: Items of one side of a checked block; a larger meeting is cut into pairs of blocks.
 BLOCK_ITEMS = 400
+_COLUMNS_AT_ONCE = 4096
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,14 +55,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots.select("node", F.col("node").alias("component")))
 
 
-def candidate_groups(keys: DataFrame) -> DataFrame:
-    """(node, component) for nodes that share a key with another node, directly or through others.
+def meetings(keys: DataFrame) -> DataFrame:
+    """(node, hosts) for nodes that share a key with another node.
 
-    ``keys`` has (node, key).  Each key links its nodes to its smallest one.
+    ``keys`` has (node, key).  The smallest node of each shared key is the host of all
+    nodes with the key; ``hosts`` lists a node's hosts once each.
     """
-    shared = keys.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("most"))
-    shared = shared.filter("other <> most").select("key", "other")
-    return connected_components(keys.join(shared, "key").select("node", "other"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("host"), F.max("node").alias("most"))
+    shared = shared.filter("host <> most").select("key", "host")
+    return keys.join(shared, "key").groupBy("node").agg(F.collect_set("host").alias("hosts"))
+
+
+def common_elements(lists: pa.ListArray) -> np.ndarray:
+    """How many elements each two of ``lists`` (distinct whole numbers) have in common."""
+    sizes = np.diff(lists.offsets.to_numpy())
+    _, column, spread = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    # An element of a single list adds to no intersection.
+    common = spread > 1
+    number = np.cumsum(common) - 1
+    kept = common[column]
+    row, column = row[kept], number[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sizes), len(sizes)), np.float32)
+    for low in range(0, int(common.sum()), _COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(column, (low, low + _COLUMNS_AT_ONCE))
+        has = np.zeros((len(sizes), min(_COLUMNS_AT_ONCE, int(common.sum()) - low)), np.float32)
+        has[row[a:b], column[a:b] - low] = 1
+        both += has @ has.T
+    return both
 
 
 def _local_roots(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -73,25 +97,31 @@ def _local_roots(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         labels = reached
 
 
-def checked_links(items: DataFrame, groups: DataFrame,
+def checked_links(items: DataFrame, met: DataFrame,
                   linked: Callable[[pa.ChunkedArray], np.ndarray]) -> tuple[DataFrame, DataFrame]:
-    """Check all pairs inside candidate groups; returns (link counts, components).
-
-    ``items`` has (node, weight, payload) and ``groups`` (node, component).
-    ``linked`` maps a block's payloads to its symmetric matrix of links.  A group
-    of more than ``BLOCK_ITEMS`` nodes is cut into blocks, and each pair of blocks
-    is a task's unit of work, so that no task holds a whole large group.  Link
-    counts are (node, links), links weighted by the other node's weight;
-    components are (node, component) over the links that hold.
+    """Check all pairs that meet; returns (link counts, components).
+
+    ``items`` has (node, weight, payload) and ``met`` (node, hosts).  ``linked``
+    maps a block's payloads to its symmetric matrix of links.  A pair counts at the
+    smallest host that both have, so a meeting whose nodes all share their smallest host
+    with each other elsewhere is left out.  A meeting of more than ``BLOCK_ITEMS`` nodes is
+    cut into blocks, and each pair of blocks is a task's unit of work, so that no task
+    holds a whole large meeting.  Link counts are (node, links), links weighted by the
+    other node's weight; components are (node, component) over the links that hold.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).cast("int").alias("blocks"))
-    placed = (groups.join(sizes, "component")
+    placed = met.select("node", "hosts", F.explode("hosts").alias("host"))
+    smallest = F.array_min("hosts")
+    sizes = (placed.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).cast("int").alias("blocks"),
+                                        F.min(smallest).alias("low"), F.max(smallest).alias("high"))
+             .filter((F.col("low") == F.col("host")) | (F.col("low") < F.col("high"))).select("host", "blocks"))
+    placed = (placed.join(sizes, "host")
+              .withColumn("earlier", F.filter("hosts", lambda h: h < F.col("host")))
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
     units = (items.join(placed, "node")
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("component", F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"),
-                     "block", "node", "weight", "payload"))
-    order = ["component", "first", "second"]
+             .select("host", F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"),
+                     "block", "earlier", "node", "weight", "payload"))
+    order = ["host", "first", "second"]
 
     def check(batches) -> Iterator[pa.RecordBatch]:
         for unit in key_runs(batches, order):
@@ -105,10 +135,14 @@ def checked_links(items: DataFrame, groups: DataFrame,
             if unit.column("first")[0].as_py() != unit.column("second")[0].as_py():
                 links &= block[:, None] != block[None, :]
             np.fill_diagonal(links, False)
-            some = links.any(axis=1)
+            some = np.flatnonzero(links.any(axis=1))
+            if not len(some):
+                continue
+            links = links[np.ix_(some, some)]
+            links &= common_elements(unit.column("earlier").take(pa.array(some)).combine_chunks()) == 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[some]), pa.array(links[some] @ weights), pa.array(_local_roots(links, nodes)[some])],
-                names=["node", "links", "other"])
+                [pa.array(nodes[some]), pa.array(links @ weights[some]), pa.array(_local_roots(links, nodes[some]))],
+                names=["node", "links", "other"]).filter(pa.array(links.any(axis=1)))
 
     found = staged(units.repartition(*order).sortWithinPartitions(*order)
                    .mapInArrow(check, "node long, links long, other long"), "links")

@@ -9,12 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from lendlake.llm.links import candidate_groups, checked_links, classes
+from lendlake.llm.links import checked_links, classes, common_elements, meetings
 from lendlake.llm.staging import staged
 from lendlake.llm.text import SHINGLE_WORDS, chunks, mix, ngrams, sequence_hashes, word_hashes
 
-_COLUMNS_AT_ONCE = 4096
-
 
 def bands_for(similarity: float, recall: float, rows: int = 5) -> int:
     """Bands of ``rows`` MinHash values that pairs at ``similarity`` share at least one of with odds ``recall``."""
@@ -72,22 +70,7 @@ def jaccard_links(similarity: float):
     """A function from lists of distinct shingles to the matrix of pairs at ``similarity`` or more."""
     def linked(payload: pa.ChunkedArray) -> np.ndarray:
         lists = payload.combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
-        _, column, spread = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        # A shingle of a single text adds to no intersection.
-        common = spread > 1
-        number = np.cumsum(common) - 1
-        kept = common[column]
-        row, column = row[kept], number[column[kept]]
-        order = np.argsort(column, kind="stable")
-        row, column = row[order], column[order]
-        both = np.zeros((len(sizes), len(sizes)), np.float32)
-        for low in range(0, int(common.sum()), _COLUMNS_AT_ONCE):
-            a, b = np.searchsorted(column, (low, low + _COLUMNS_AT_ONCE))
-            has = np.zeros((len(sizes), min(_COLUMNS_AT_ONCE, int(common.sum()) - low)), np.float32)
-            has[row[a:b], column[a:b] - low] = 1
-            both += has @ has.T
+        sizes, both = np.diff(lists.offsets.to_numpy()), common_elements(lists)
         union = sizes[:, None] + sizes[None, :] - both
         return both >= similarity * union - 1e-6 * union
     return linked
@@ -102,8 +85,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     linked directly) and ``node`` (equal for texts with the same words).
 
     Texts with the same words are one node, so copies are counted and never
-    paired.  Nodes that share a band of MinHash values meet in a candidate group,
-    where all pairs are checked on their full shingle sets.  Bands are as many as
+    paired.  Nodes that share a band of MinHash values meet, and all pairs that meet
+    are checked on their full shingle sets.  Bands are as many as
     give a pair at the threshold the odds ``recall`` to meet.
 
     A text without words (null, empty, only punctuation) links with nothing: its
@@ -117,11 +100,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     nodes = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("weight"),
                                        F.first("keys").alias("keys"))
     nodes = staged(nodes, "signatures")
-    groups = staged(candidate_groups(nodes.select("node", F.explode("keys").alias("key")).distinct()), "groups")
-    chosen = nodes.select("node", "doc_id", "weight").join(groups.select("node"), "node")
+    met = staged(meetings(nodes.select("node", F.explode("keys").alias("key")).distinct()), "meetings")
+    chosen = nodes.select("node", "doc_id", "weight").join(met.select("node"), "node")
     sets = (docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"])).select("node", "weight", "text")
             .mapInArrow(_shingle_sets(size), "node long, weight long, payload array<long>"))
-    links, components = checked_links(sets, groups, jaccard_links(similarity))
+    links, components = checked_links(sets, met, jaccard_links(similarity))
     found = classes(signed.select(F.col("doc_id").alias("id"), "node"), links, components)
     return found.select(F.col("id").alias("doc_id"), "class_id", "n_links", "node")
 
