@@ -26,6 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 SPAN_PARTS = 16
 #: Texts that the model is fitted on, at most, and passages of them.
 FITTED_TEXTS, FITTED_PASSAGES = 4_000, 1_200
+#: Characters shown beside a passage to learn from, and in such an excerpt at most.
+EXCERPT_MARGIN, EXCERPT_CHARS = 40, 2_000
 #: Score by which a found span must beat leaving its text alone.
 MARGIN = 2.0
 ROWS_AT_ONCE = 512
@@ -116,6 +118,19 @@ def passages(text: str) -> Iterator[Span]:
         yield Span(start, end, "")
 
 
+def excerpts(text: str) -> Iterator[str]:
+    """Passages with the text beside them; close ones stay together.  Very long ones are left out."""
+    groups: list[list[int]] = []
+    for p in passages(text):
+        if groups and p.start - groups[-1][1] <= 2 * EXCERPT_MARGIN:
+            groups[-1][1] = p.end
+        else:
+            groups.append([p.start, p.end])
+    for start, end in groups:
+        if end - start <= EXCERPT_CHARS - 2 * EXCERPT_MARGIN:
+            yield text[max(0, start - EXCERPT_MARGIN):end + EXCERPT_MARGIN]
+
+
 class Candidate(NamedTuple):
     start: int
     end: int
@@ -247,7 +262,7 @@ def fit(texts: list[str], rounds: int = 4, seed: int = 3) -> Weights:
         gold = set(pattern_spans(text))
         examples += [(found, gold) for p in passages(text) if (found := candidates(text, p))]
         for span in sorted(gold)[:FITTED_PASSAGES]:
-            before, after = text[max(0, span.start - 40):span.start], text[span.end:span.end + 40]
+            before, after = text[max(0, span.start - EXCERPT_MARGIN):span.start], text[span.end:span.end + EXCERPT_MARGIN]
             for spelling, rest in _other_spellings(text[span.start:span.end], span.kind, rng):
                 changed, known = before + spelling + rest + after, Span(len(before), len(before + spelling), span.kind)
                 others += [(candidates(changed, p), {known}) for p in passages(changed) if p.start <= known.start < p.end]
@@ -293,18 +308,23 @@ def personal_data(docs: DataFrame) -> DataFrame:
     replaced by its kind.  Pattern spans of different kinds may overlap; the model's
     spans overlap nothing.
 
-    A null text has no spans and stays null.  The model is fitted on at most
-    ``FITTED_TEXTS`` texts with digits, picked by a hash; without any it adds
-    nothing.  Existing columns with the new names are replaced.
+    A null text has no spans and stays null.  The model is fitted on excerpts, of at
+    most ``EXCERPT_CHARS`` characters each, from ``FITTED_TEXTS`` texts with digits,
+    picked by a hash; without any it adds nothing.  Existing columns with the new names are replaced.
     """
     others = [c for c in docs.columns if c not in ("pii_spans", "masked_text")]
     docs = docs.select(*others)
     sample = (docs.filter(F.col("text").rlike("[0-9]{3}")).select(F.xxhash64("text").alias("picked"),
                                                                   F.col("doc_id").alias("id"))
               .orderBy("picked", "id").limit(FITTED_TEXTS).select("id").distinct())
-    texts = (docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("id"), "left_semi")
-             .select(F.col("text")).orderBy(F.xxhash64("text"), "text").limit(FITTED_TEXTS).collect())
-    weights = fit([r.text for r in texts if r.text])
+    def shown(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [e for text in batch.column("text").to_pylist() for e in excerpts(text or "")]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["excerpt"])
+
+    learned = (docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("id"), "left_semi").select("text")
+               .mapInArrow(shown, "excerpt string").orderBy(F.xxhash64("excerpt"), "excerpt").limit(FITTED_TEXTS).collect())
+    weights = fit([r.excerpt for r in learned])
 
     def find(batches) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -20,18 +21,30 @@ from lendlake.llm.staging import staged
 RECORD_BYTES = 16
 #: Bytes of records that one task orders, about; a range of more than twice this is cut again.
 RANGE_BYTES = 64 << 20
+#: Ranges at most.  Larger tables have larger ranges, so that the boundaries stay few enough for every task to hold.
+MOST_RANGES = 2000
 SAMPLES_PER_RANGE = 50
 
 Key = tuple[int, int]
 
 
+def _places(boundaries: list[Key], text_keys: np.ndarray, id_keys: np.ndarray) -> np.ndarray:
+    """How many of the sorted ``boundaries`` are at or before each key."""
+    texts, ids = np.array(boundaries, np.int64).reshape(-1, 2).T
+    found, after = (np.searchsorted(texts, text_keys, side) for side in ("left", "right"))
+    # Boundaries inside a group of equal texts differ by id.
+    for low in np.unique(found[found < after]):
+        same = np.flatnonzero((found == low) & (found < after))
+        found[same] = low + np.searchsorted(ids[low:after[same[0]]], id_keys[same], "right")
+    return found
+
+
 def _ranges(records: DataFrame, boundaries: list[Key]) -> DataFrame:
     """``records`` with ``range``: how many boundaries are at or before the record's key."""
     def place(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = zip(batch.column("text_key").to_pylist(), batch.column("id_key").to_pylist(), strict=True)
-            found = pa.array([bisect_right(boundaries, k) for k in keys], pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, "range"])
+            found = _places(boundaries, batch.column("text_key").to_numpy(), batch.column("id_key").to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int32())], names=[*batch.schema.names, "range"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in records.schema)
     return records.mapInArrow(place, f"{kinds}, range int")
@@ -47,9 +60,11 @@ def _sampled_keys(records: DataFrame, per_byte: float) -> list[Key]:
 def splitters(records: DataFrame, range_bytes: int = RANGE_BYTES) -> list[Key]:
     """Boundaries that cut ``records`` (text_key, id_key, size) into ranges of about ``range_bytes``.
 
-    The driver holds ``SAMPLES_PER_RANGE`` keys for each range at a time.
+    There are about ``MOST_RANGES`` ranges at most, and the driver holds
+    ``SAMPLES_PER_RANGE`` keys for each, or four times as many for those cut again.
     """
     total = records.agg(F.sum("size")).first()[0] or 0
+    range_bytes = max(range_bytes, -(-total // MOST_RANGES))
     per_byte = SAMPLES_PER_RANGE / range_bytes
     keys = _sampled_keys(records, per_byte)
     wanted = -(-total // range_bytes)

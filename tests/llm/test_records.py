@@ -3,8 +3,10 @@
 import random
 import re
 import zlib
+from bisect import bisect_right
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lendlake.llm import embedding_dedup, pii, sharding
@@ -69,6 +71,31 @@ def test_model_finds_spaced_and_spelled_forms(spark, sf001):
     assert pii.masked(text, pii.all_spans(text, known)[1]) == "call <phone> from 3/4/2021 - 5/4/2021"
 
 
+def test_excerpts_show_passages_whole():
+    """The addresses and numbers are made up for the test."""
+    far = "plain words " * 20
+    text = f"{far}ann@mail.com or +44 20 7946 0000{far}10.0.0.1{far}" + "1 2 3 4 5 " * 400
+    found = list(pii.excerpts(text))
+    assert len(found) == 2 and "ann@mail.com or +44 20 7946 0000" in found[0] and "10.0.0.1" in found[1]
+    assert all(e in text and len(e) < 130 for e in found) and list(pii.excerpts("")) == []
+
+
+def test_places_among_boundaries():
+    rng = random.Random(4)
+    boundaries = sorted({(rng.randrange(-5, 5), rng.randrange(-9, 9)) for _ in range(40)})
+    keys = [(rng.randrange(-7, 7), rng.randrange(-10, 10)) for _ in range(500)]
+    texts, ids = np.array(keys).T
+    assert sharding._places(boundaries, texts, ids).tolist() == [bisect_right(boundaries, k) for k in keys]
+    assert not sharding._places([], texts, ids).any()
+
+
+def test_few_ranges_for_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MOST_RANGES", 5)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(4000)], "doc_id int, text string")
+    records = docs.select(F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id").alias("id_key"), F.lit(25).alias("size"))
+    assert 4 <= len(sharding.splitters(records, range_bytes=1000)) <= 10
+
+
 def test_shards_of_equal_bytes(spark):
     texts = ["same text"] * 500 + [f"text {i} " * (i % 40) for i in range(1500)] + [None, ""]
     docs = spark.createDataFrame([(i if i % 50 else None, t) for i, t in enumerate(texts)], "doc_id int, text string")
