@@ -16,6 +16,8 @@ Commands:
       Merge a raw call CSV into the keyed calls table.
   snapshot-calls TABLE TARGET
       Copy the calls table's current version to TARGET as Parquet.
+  refresh TABLES_DIR CALLS_TABLE OUTPUT
+      Merge the folder's call batch into the calls table, build the dashboard tables, and publish all in OUTPUT.
   publish INPUT SERVERS TOPIC
       Send a JSON-lines file to a topic, only if every line is one JSON object.
   report NAME TABLES_DIR OUTPUT
@@ -69,6 +71,11 @@ def _parser() -> argparse.ArgumentParser:
     n.add_argument("table")
     n.add_argument("target")
 
+    t = sub.add_parser("refresh")
+    t.add_argument("tables_dir", help="folder with call_batch, loan_applications and loan_topic")
+    t.add_argument("table")
+    t.add_argument("output")
+
     m = sub.add_parser("publish")
     m.add_argument("input", help="JSON-lines file, one message per line")
     m.add_argument("servers")
@@ -126,6 +133,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "snapshot-calls":
         check_output_path(args.target, [args.table])
         calls_table.snapshot_calls_table(spark, calls_table.read_calls_table(spark, args.table), args.target)
+    elif args.command == "refresh":
+        from lendlake.plans.refresh import run_refresh
+        from lendlake.sources.tables import read_applications, read_call_batch, read_topic
+        check_output_path(args.output, [args.tables_dir, args.table])
+        check_output_path(args.table, [args.tables_dir])
+        run_refresh(spark, *[read(spark, args.tables_dir) for read in (read_call_batch, read_applications, read_topic)],
+                    args.table, args.output)
     elif args.command == "publish":
         bad = jobs.publish_messages_file(spark, args.input, lambda df: publish(df, args.servers, args.topic))
         if n_bad := bad.count():

@@ -31,8 +31,11 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per record: the ``keep`` columns and the parsed message struct ``msg``.
 
     ``msg`` is null for a null or malformed value or one that is not a
-    single JSON object.
+    single JSON object.  Records that have a ``msg`` were parsed before and are
+    not parsed again, so several reports can share one parse.
     """
+    if "msg" in records.columns:
+        return records.select(*keep, "msg")
     keep_last_of_repeated_names(records)
     return with_computed_once(records, keep, parse_message(decode_utf8("value")), "msg")
 

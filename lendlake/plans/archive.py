@@ -17,10 +17,10 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.plans.commits import append_commit, read_commits
 from lendlake.sinks.files import write_parquet
 
 _RECORD = ("topic string, partition int, offset bigint, timestamp timestamp, timestampType int, "
@@ -31,12 +31,7 @@ _DAY_SECONDS = 86_400
 
 
 def _commits(spark: SparkSession, archive_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(_COMMIT).json(f"{archive_dir}/_commits")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], _COMMIT)
+    return read_commits(spark, f"{archive_dir}/_commits", _COMMIT)
 
 
 def archive_topic(spark: SparkSession, records: DataFrame, archive_dir: str, fail_before_commit: bool = False) -> list[dict]:
@@ -72,8 +67,8 @@ def archive_topic(spark: SparkSession, records: DataFrame, archive_dir: str, fai
                   partition_by=["archive_date"])
     if fail_before_commit:
         raise RuntimeError(f"run {run} stopped before its commit")
-    commit = spark.createDataFrame([(run, time.time(), [(t, p, latest) for (t, p), (_, latest) in new.items()])], _COMMIT)
-    commit.coalesce(1).write.mode("append").json(f"{archive_dir}/_commits")
+    ends = [(t, p, latest) for (t, p), (_, latest) in new.items()]
+    append_commit(spark, f"{archive_dir}/_commits", (run, time.time(), ends), _COMMIT)
     return missed
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.convert import call_usable, convert_call_batch
 from lendlake.operators.call_loading import SQL_CALL_FIELDS_OK, SQL_TYPED_CALL_COLUMNS, classify_converted, unusable_keys
+from lendlake.plans.commits import append_commit, read_commits
 from lendlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA
 from lendlake.sinks.files import write_parquet
 from lendlake.sources.files import read_csv_text
@@ -49,20 +50,14 @@ _COMMIT_SCHEMA = ("seq long, version string, committed_at double, operation stri
 
 def _last_commit(spark: SparkSession, path: str) -> Row | None:
     """The latest commit record, or None when the table does not exist."""
-    try:
-        return spark.read.schema(_COMMIT_SCHEMA).json(_commits(path)).orderBy(F.col("seq").desc()).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+    return read_commits(spark, _commits(path), _COMMIT_SCHEMA).orderBy(F.col("seq").desc()).first()
 
 
 def _commit(spark: SparkSession, path: str, operation: str, parts: list[Row],
             rows_written: int, rows_quarantined: int | None = None) -> str:
     version = uuid.uuid4().hex
-    record = spark.createDataFrame([(time.time_ns(), version, time.time(), operation, rows_written,
-                                     rows_quarantined, parts)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(_commits(path))
+    append_commit(spark, _commits(path), (time.time_ns(), version, time.time(), operation, rows_written,
+                                          rows_quarantined, parts), _COMMIT_SCHEMA)
     return version
 
 
@@ -111,12 +106,15 @@ def calls_table_history(spark: SparkSession, path: str) -> DataFrame:
             .orderBy("seq"))
 
 
-def read_calls_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of the calls table."""
-    last = _last_commit(spark, path)
-    if last is None:
-        raise FileNotFoundError(f"no calls table at {path}")
-    return _read_parts(spark, path, last.parts)
+def read_calls_table(spark: SparkSession, path: str, version: str | None = None) -> DataFrame:
+    """The calls table as one of its changes left it, the latest unless ``version`` names another."""
+    if version is None:
+        found = _last_commit(spark, path)
+    else:
+        found = read_commits(spark, _commits(path), _COMMIT_SCHEMA).where(F.col("version") == version).first()
+    if found is None:
+        raise FileNotFoundError(f"no calls table at {path}" if version is None else f"no version {version} at {path}")
+    return _read_parts(spark, path, found.parts)
 
 
 def create_calls_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> bool:

@@ -19,7 +19,7 @@ from lendlake.operators import (
     approximate, attribution, call_loading, calls as calls_ops, identities, message_shapes,
     messages as msg_ops, models, scorecard, topic_reports,
 )
-from lendlake.plans import calls_table, incremental, jobs
+from lendlake.plans import calls_table, incremental, jobs, refresh
 from lendlake.schemas import CALL_BATCH_SCHEMA
 from lendlake.session import new_run_dir
 from lendlake.sinks.files import read_written_csv
@@ -505,6 +505,14 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- across sources
 
+def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tables that one refresh published over all inputs, with their row counts."""
+    run, path = _loaded_table(spark, tables_dir, "nightly_refresh")
+    refresh.run_refresh(spark, read_call_batch(spark, tables_dir), read_applications(spark, tables_dir),
+                        read_topic(spark, tables_dir), path, run + "/published")
+    return refresh.published_tables(spark, run + "/published")
+
+
 def call_to_application_conversion(spark, tables_dir):
     return attribution.call_to_application_conversion(
         read_call_table(spark, tables_dir), read_client_links(spark, tables_dir), read_applications(spark, tables_dir))
