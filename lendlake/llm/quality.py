@@ -23,11 +23,9 @@ from lendlake.llm.text import chunks, mix, word_hashes
 
 #: Parts of the hashed words and pairs that are joined one after the other.  More parts read
 #: the texts more often and shuffle less at once.
-SHARDS = 1
+SHARDS = 2
 #: Most words and pairs whose values are sent to every task (16 bytes each).
 FREQUENT_KEYS = 1_000_000
-#: Most labelled documents that a model of trusted text is learned from.
-TRUSTED_DOCUMENTS = 10_000
 #: Documents of a language with a perplexity above this quantile are of low quality.
 QUANTILE = 0.9
 
@@ -51,6 +49,22 @@ def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before, words, np.repeat(np.arange(len(texts)), np.diff(offsets))
 
 
+def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the rows of ``docs`` whose doc_id is in ``ids``.
+
+    A bitmap of the ids drops most other rows first, so that their texts are not shuffled.
+    """
+    may_hold = FrequencyFilter(ids, F.xxhash64("doc_id"))
+
+    def likely(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = may_hold.has(batch.column("key").to_numpy())
+            yield batch.select(["doc_id", "text"]).filter(pa.array(found))
+
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+    return rows.mapInArrow(likely, docs.select("doc_id", "text").schema).join(ids, "doc_id", "left_semi")
+
+
 def _count_pairs(batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, end in chunks(batch.column("text"), 8 << 20):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from lendlake.llm import quality, toxicity, url_filter
-from lendlake.llm.queries import URL_RULES, toxicity as toxicity_query
+from lendlake.llm.queries import URL_RULES, document_quality, toxicity as toxicity_query
 
 
 def test_held_out_toxicity(spark, data_root):
@@ -76,6 +76,15 @@ def test_perplexity_by_formula(spark, frequent_keys):
     assert rows[9].perplexity is None and not rows[9].keep
 
 
+def test_quality_learns_from_every_document_labelled_good(spark, scratch):
+    texts = ["a b c" if i % 3 else "b c d" for i in range(12_000)] + ["c a", "d d b"]
+    labels = [(i, 1) for i in range(12_000)] + [(12_000, 0), (12_001, None)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("doc_id", "'en' as lang", "text").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    found = {r.doc_id: r.perplexity for r in document_quality(spark, scratch).filter("doc_id in (0, 1, 12000, 12001)").collect()}
+    assert found == pytest.approx({i: plain_perplexity(texts[i], texts[:12_000]) for i in (0, 1, 12_000, 12_001)}, rel=1e-9)
+
+
 def test_quality_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, "en", "a b", 5), (1, "en", "a b", 5), (None, None, "c", 5), (2, "en", "", 5)], "doc_id int, lang string, text string, key int")
     trusted = spark.createDataFrame([("a b",)], "text string")
