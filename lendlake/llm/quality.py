@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lendlake.llm.collocations import FrequencyFilter
 from lendlake.llm.staging import staged
 from lendlake.llm.text import chunks, mix, word_hashes
 
@@ -28,10 +27,35 @@ SHARDS = 2
 FREQUENT_KEYS = 1_000_000
 #: Documents of a language with a perplexity above this quantile are of low quality.
 QUANTILE = 0.9
+#: Largest bitmap of keys, in bits (16 MB).
+MAX_FILTER_BITS = 1 << 27
 
 _START = np.uint64(0x5851F42D4C957F2D)
 
 
+class FrequencyFilter:
+    """A bitmap of checksums: true for every row of a table, and for few others."""
+
+    def __init__(self, rows: DataFrame, checksum: Column):
+        self.bits = min(max(1 << (16 * rows.count()).bit_length(), 1 << 16), MAX_FILTER_BITS)
+        slot = rows.select(F.pmod(checksum, F.lit(self.bits)).alias("slot"))
+        cells = slot.groupBy(F.expr("slot div 64").alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("of"))
+        found = cells.toArrow()
+        bitmap = np.zeros(self.bits // 64, np.int64)
+        bitmap[found.column("cell").to_numpy()] = found.column("of").to_numpy()
+        self.shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def __getstate__(self):
+        return self.bits, self.shared
+
+    def __setstate__(self, state):
+        self.bits, self.shared = state
+
+    def has(self, checksums: np.ndarray) -> np.ndarray:
+        slot = checksums % self.bits
+        return (self.shared.value[slot >> 6] >> (slot & 63)) & 1 == 1
+
+
 def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before ^ (word << np.uint64(1) | word >> np.uint64(63))
 

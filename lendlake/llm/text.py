@@ -58,29 +58,38 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]
         row = stop
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and where each text's words begin (one entry more than texts).
-
-    Null texts have no words.
-    """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all ``texts`` (none null), and where each text begins (one entry more than texts)."""
+    texts = texts.cast(pa.large_string())
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if not len(texts) or offsets[-1] == offsets[0]:
-        return np.zeros(0, _U64), np.zeros(len(texts) + 1, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
-    code = _BYTE_CODES[data]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def run_hashes(data: np.ndarray, firsts: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of bytes whose code is not zero, and where it begins; no run crosses one of ``firsts``."""
+    code = codes[data]
     inside = code != 0
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
-    first = offsets[:-1][offsets[:-1] < offsets[1:]]
-    starts[first] = inside[first]
+    starts[firsts] = inside[firsts]
     at = np.flatnonzero(starts)
     if not len(at):
-        return np.zeros(0, _U64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, _U64), at
     powers, inverses = _power_tables(len(data))
     code *= powers[:len(data)]
-    return mix(np.add.reduceat(code, at) * inverses[at]), np.searchsorted(at, offsets)
+    return mix(np.add.reduceat(code, at) * inverses[at]), at
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, and where each text's words begin (one entry more than texts).
+
+    Null texts have no words.
+    """
+    data, offsets = text_bytes(pc.fill_null(texts, ""))
+    words, at = run_hashes(data, offsets[:-1][offsets[:-1] < offsets[1:]])
+    return words, np.searchsorted(at, offsets)
 
 
 def ngrams(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:

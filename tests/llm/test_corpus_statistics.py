@@ -49,6 +49,14 @@ def test_collocations_against_all_phrases(spark, trie_sequences):
     assert collocations.collocations(df.limit(0)).count() == 0
 
 
+def test_only_frequent_phrases_are_merged(spark):
+    # Each of 25 pairs of words occurs about 200 times, each triple about 40 times and longer phrases less.
+    rng = random.Random(5)
+    docs = [("en", " ".join(rng.choices("abcde", k=50))) for _ in range(100)]
+    runs = collocations.phrase_runs(spark.createDataFrame(docs, "lang string, text string").coalesce(1), 5, 100)
+    assert {len(r.phrase.split()) for r in runs.collect()} == {0, 1, 2}
+
+
 def test_trie_splits_containers():
     rng = random.Random(4)
     trie, plain = collocations.PhraseTrie(container_sequences=3), Counter()
