@@ -5,30 +5,39 @@ log-probability splits into one value per word and one per word pair that the tr
 text holds, so a document's score is a sum of values joined to its words and pairs.
 Most of a text consists of the model's most frequent words and pairs, whose values are
 sent to every task.  Only the others that the model may hold, by a bitmap of its keys,
-are shuffled and joined, one shard of the keys at a time.
+are shuffled and joined.
+
+The trusted text's word pairs take more room than the text itself.  They are therefore
+dealt into shards by their first word, and each step works on one shard at a time: it
+counts the pairs, computes their values, adds these to the documents' scores and removes
+the files it no longer needs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lendlake.llm.staging import staged
+from lendlake.llm.staging import held, shuffles_removed, staged
 from lendlake.llm.text import chunks, mix, word_hashes
 
-#: Parts of the hashed words and pairs that are joined one after the other.  More parts read
-#: the texts more often and shuffle less at once.
-SHARDS = 2
-#: Most words and pairs whose values are sent to every task (16 bytes each).
+#: Parts of the hashed words and pairs that are counted and joined one after the other.  More
+#: parts read the texts more often and shuffle less at once.
+SHARDS = 4
+#: Most words and pairs of a shard whose values are sent to every task (16 bytes each).
 FREQUENT_KEYS = 1_000_000
 #: Documents of a language with a perplexity above this quantile are of low quality.
 QUANTILE = 0.9
 #: Largest bitmap of keys, in bits (16 MB).
 MAX_FILTER_BITS = 1 << 27
+#: Word pairs that a task counts at once.
+COUNTED_PAIRS = 1 << 21
 
 _START = np.uint64(0x5851F42D4C957F2D)
 
@@ -40,7 +49,8 @@ class FrequencyFilter:
         self.bits = min(max(1 << (16 * rows.count()).bit_length(), 1 << 16), MAX_FILTER_BITS)
         slot = rows.select(F.pmod(checksum, F.lit(self.bits)).alias("slot"))
         cells = slot.groupBy(F.expr("slot div 64").alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("of"))
-        found = cells.toArrow()
+        with shuffles_removed(rows.sparkSession):
+            found = cells.toArrow()
         bitmap = np.zeros(self.bits // 64, np.int64)
         bitmap[found.column("cell").to_numpy()] = found.column("of").to_numpy()
         self.shared = rows.sparkSession.sparkContext.broadcast(bitmap)
@@ -89,13 +99,38 @@ def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.mapInArrow(likely, docs.select("doc_id", "text").schema).join(ids, "doc_id", "left_semi")
 
 
-def _count_pairs(batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for begin, end in chunks(batch.column("text"), 8 << 20):
-            before, words, _ = _pairs(batch.column("text").slice(begin, end - begin))
-            _, first, n = np.unique(_pair_key(before, words), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(words[first].view(np.int64)),
-                                              pa.array(n)], names=["before", "word", "n"])
+def _shard(words: np.ndarray, shards: int) -> np.ndarray:
+    return (words >> np.uint64(40)) % np.uint64(shards)
+
+
+def _shard_column(word: str, shards: int) -> Column:
+    """``_shard`` for a column of hashes."""
+    return F.shiftrightunsigned(word, 40) % shards
+
+
+def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    before, words = (np.concatenate(part) for part in zip(*parts))
+    _, first, n = np.unique(_pair_key(before, words), return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(words[first].view(np.int64)),
+                                       pa.array(n)], names=["before", "word", "n"])
+
+
+def _count_pairs(shard: int, shards: int):
+    """(before, word, n) of the word pairs whose first word is in ``shard``."""
+    def count(batches) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            for begin, end in chunks(batch.column("text"), 8 << 20):
+                before, words, _ = _pairs(batch.column("text").slice(begin, end - begin))
+                own = _shard(before, shards) == shard
+                parts.append((before[own], words[own]))
+                size += len(parts[-1][0])
+                if size >= COUNTED_PAIRS:
+                    yield _counted(parts)
+                    parts, size = [], 0
+        if size:
+            yield _counted(parts)
+    return count
 
 
 def discounts(counts: dict[int, int]) -> list[float]:
@@ -109,33 +144,41 @@ def _discount(count: str, by: list[float]):
     return F.when(F.col(count) == 1, by[0]).when(F.col(count) == 2, by[1]).otherwise(by[2])
 
 
-def language_model(trusted: DataFrame) -> tuple[DataFrame, float]:
-    """(key, value, n) of the words and pairs of ``trusted`` (text), and the log-probability of an unknown word.
+def language_model(trusted: DataFrame, shards: int, files: ExitStack) -> tuple[list[DataFrame], float]:
+    """(key, value, n) of the words and pairs of ``trusted`` (text) in each shard, and the log-probability of an unknown word.
 
     ``n`` is how often the word or pair occurs.  A word's value holds its own log-probability (over that of an unknown word) and
-    the weight it leaves to shorter histories; a pair's value corrects their sum.
+    the weight it leaves to shorter histories; a pair's value corrects their sum.  The tables can be read until ``files`` closes.
     """
-    pairs = staged(trusted.select("text").mapInArrow(_count_pairs, "before long, word long, n long")
-                   .groupBy("before", "word").agg(F.sum("n").alias("n")), "quality_pairs")
+    with held(trusted.select("text"), "quality_trusted") as texts:
+        pairs_of = [files.enter_context(held(
+            texts.mapInArrow(_count_pairs(shard, shards), "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n")),
+            "quality_pairs")) for shard in range(shards)]
     of_counts = lambda df, column: {r[0]: r[1] for r in df.filter(F.col(column) <= 4).groupBy(column).count().collect()}
-    by = discounts(of_counts(pairs, "n"))
-    contexts = pairs.groupBy("before").agg((F.sum(_discount("n", by)) / F.sum("n")).alias("left"), F.sum("n").alias("total"))
+    all_pairs = reduce(DataFrame.unionByName, pairs_of)
+    by = discounts(of_counts(all_pairs, "n"))
     # How many different words a word follows, the Kneser-Ney measure of how freely it occurs.
-    follows = staged(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n")), "quality_words")
+    follows = files.enter_context(held(all_pairs.groupBy("word").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n")), "quality_words"))
     by_kinds = discounts(of_counts(follows, "kinds"))
     kinds, vocabulary, taken = follows.agg(F.sum("kinds"), F.count(F.lit(1)), F.sum(_discount("kinds", by_kinds))).first()
     if not kinds:
-        return pairs.select(F.col("word").alias("key"), F.lit(0.0).alias("value"), "n"), 0.0
+        return [pairs.select(F.col("word").alias("key"), F.lit(0.0).alias("value"), "n") for pairs in pairs_of], 0.0
     unknown = taken / kinds / (vocabulary + 1)
     alone = follows.select("word", F.col("n").alias("uses"), ((F.col("kinds") - _discount("kinds", by_kinds)) / kinds + unknown).alias("alone"))
-    seen = pairs.join(contexts, "before").join(alone, "word")
-    corrected = seen.select(_pair_key_column("before", "word").alias("key"), F.log(
-        1 + (F.col("n") - _discount("n", by)) / F.col("total") / (F.col("left") * F.col("alone"))).alias("value"), "n")
-    # A word is also the history of the next one, except at the end of a text; the key of a history is negated.
-    words = alone.join(contexts.select(F.col("before").alias("word"), "left"), "word", "left").select(
-        F.col("word").alias("key"), (F.log(F.col("alone") / unknown) + F.coalesce(F.log("left"), F.lit(0.0))).alias("value"), F.col("uses").alias("n"))
-    left = contexts.select(F.bitwise_not("before").alias("key"), F.log("left").alias("value"), F.col("total").alias("n"))
-    return corrected.unionByName(words).unionByName(left), math.log(unknown)
+
+    def values(shard: int, pairs: DataFrame) -> DataFrame:
+        contexts = pairs.groupBy("before").agg((F.sum(_discount("n", by)) / F.sum("n")).alias("left"), F.sum("n").alias("total"))
+        seen = pairs.join(contexts, "before").join(alone, "word")
+        corrected = seen.select(_pair_key_column("before", "word").alias("key"), F.log(
+            1 + (F.col("n") - _discount("n", by)) / F.col("total") / (F.col("left") * F.col("alone"))).alias("value"), "n")
+        # A word is also the history of the next one, except at the end of a text; the key of a history is negated.
+        own = alone.filter(_shard_column("word", shards) == shard)
+        words = own.join(contexts.select(F.col("before").alias("word"), "left"), "word", "left").select(
+            F.col("word").alias("key"), (F.log(F.col("alone") / unknown) + F.coalesce(F.log("left"), F.lit(0.0))).alias("value"), F.col("uses").alias("n"))
+        left = contexts.select(F.bitwise_not("before").alias("key"), F.log("left").alias("value"), F.col("total").alias("n"))
+        return corrected.unionByName(words).unionByName(left)
+
+    return [values(shard, pairs) for shard, pairs in enumerate(pairs_of)], math.log(unknown)
 
 
 def _frequent(model: DataFrame, most: int) -> tuple[pa.Table, int]:
@@ -158,14 +201,13 @@ def _document_scores(frequent, others: FrequencyFilter, shard: int, shards: int)
             for begin, end in chunks(batch.column("text")):
                 part = batch.slice(begin, end - begin)
                 before, words, rows = _pairs(part.column("text"))
-                last = np.flatnonzero(np.diff(rows, append=-1))
-                first = np.flatnonzero(before == _START)
-                key = np.concatenate((_pair_key(before, words), words, ~before[first], ~words[last])).view(np.int64)
-                row = np.concatenate((rows, rows, rows[first], rows[last]))
+                after_own, own = (np.flatnonzero(_shard(of, shards) == shard) for of in (before, words))
+                first = after_own[before[after_own] == _START]
+                last = own[np.diff(rows, append=-1)[own] != 0]
+                key = np.concatenate((_pair_key(before[after_own], words[after_own]), words[own], ~before[first], ~words[last])).view(np.int64)
+                row = np.concatenate((rows[after_own], rows[own], rows[first], rows[last]))
                 sign = np.ones(len(key), np.int64)
                 sign[len(key) - len(last):] = -1
-                own = (key >> 40) % shards == shard
-                key, row, sign = key[own], row[own], sign[own]
                 at = np.minimum(np.searchsorted(known, key), len(known) - 1)
                 is_known = known[at] == key
                 score = np.bincount(row[is_known], (sign * values[at])[is_known], len(part))
@@ -181,6 +223,26 @@ def _document_scores(frequent, others: FrequencyFilter, shard: int, shards: int)
     return scores
 
 
+def _scores_by(model: DataFrame, docs: DataFrame, shard: int, shards: int, frequent_keys: int) -> DataFrame:
+    """(doc_id, score): what the words and pairs of ``shard``, with their values in ``model``, add to each document's score."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    with held(model, "quality_model") as values_of:
+        table, least = _frequent(values_of, frequent_keys)
+        # One more key without a value, so that there is always one to compare with.
+        known, values = np.append(table.column("key").to_numpy(), np.int64(0)), np.append(table.column("value").to_numpy(), 0.0)
+        order = np.argsort(known)
+        frequent = docs.sparkSession.sparkContext.broadcast((known[order], values[order]))
+        others = values_of.filter(F.col("n") < least).select("key", "value")
+        may_hold = FrequencyFilter(others, F.col("key"))
+        found = docs.select("doc_id", "text").mapInArrow(_document_scores(frequent, may_hold, shard, shards),
+                                                         f"doc_id {kind}, key long, n long, score double")
+        scores = staged(found.join(others, "key", "left").groupBy("doc_id")
+                        .agg(F.sum(F.col("score") + F.coalesce(F.col("n") * F.col("value"), F.lit(0.0))).alias("score")), "quality_scores")
+        frequent.destroy()
+        may_hold.shared.destroy()
+    return scores
+
+
 def _count_words(batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, end in chunks(batch.column("text")):
@@ -202,23 +264,10 @@ def quality(docs: DataFrame, trusted: DataFrame, shards: int = SHARDS, quantile:
     that share their doc_id are judged together.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    model, unknown = language_model(trusted)
-    model = staged(model, "quality_model")
-    table, least = _frequent(model, frequent_keys)
-    # One more key without a value, so that there is always one to compare with.
-    known, values = np.append(table.column("key").to_numpy(), np.int64(0)), np.append(table.column("value").to_numpy(), 0.0)
-    order = np.argsort(known)
-    frequent = docs.sparkSession.sparkContext.broadcast((known[order], values[order]))
-    others = model.filter(F.col("n") < least).select("key", "value")
-    may_hold = FrequencyFilter(others, F.col("key"))
-    parts = None
-    for shard in range(shards):
-        found = docs.select("doc_id", "text").mapInArrow(_document_scores(frequent, may_hold, shard, shards),
-                                                         f"doc_id {kind}, key long, n long, score double")
-        of_shard = others.filter(F.pmod(F.shiftright("key", 40), F.lit(shards)) == shard)
-        part = staged(found.join(of_shard, "key", "left").groupBy("doc_id")
-                      .agg(F.sum(F.col("score") + F.coalesce(F.col("n") * F.col("value"), F.lit(0.0))).alias("score")), "quality_scores")
-        parts = part if parts is None else parts.unionByName(part)
+    with ExitStack() as files:
+        model, unknown = language_model(trusted, shards, files)
+        parts = reduce(DataFrame.unionByName, [_scores_by(of_shard, docs, shard, shards, frequent_keys)
+                                               for shard, of_shard in enumerate(model)])
     scores = parts.groupBy(F.col("doc_id").alias("id")).agg(F.sum("score").alias("score"))
     sizes = docs.select("doc_id", "lang", "text").mapInArrow(_count_words, f"doc_id {kind}, lang string, n_words long")
     together = sizes.groupBy(F.col("doc_id").alias("id")).agg(F.sum("n_words").alias("all_words"))

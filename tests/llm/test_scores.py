@@ -1,13 +1,16 @@
 """Toxicity, quality and URL verdicts: held-out accuracy, and models against plain computations."""
 
 import math
+import os
 from collections import Counter
+from glob import glob
 
 import numpy as np
 import pytest
 
 from lendlake.llm import quality, toxicity, url_filter
 from lendlake.llm.queries import URL_RULES, document_quality, toxicity as toxicity_query
+from lendlake.session import shared_dir
 
 
 def test_held_out_toxicity(spark, data_root):
@@ -85,6 +88,14 @@ def test_quality_learns_from_every_document_labelled_good(spark, scratch):
     assert found == pytest.approx({i: plain_perplexity(texts[i], texts[:12_000]) for i in (0, 1, 12_000, 12_001)}, rel=1e-9)
 
 
+def test_quality_leaves_no_trusted_texts_or_word_pairs_on_disk(spark):
+    left = lambda: {p for p in glob(f"{shared_dir(spark).removeprefix('file://')}/quality_*/*") if os.path.basename(os.path.dirname(p)) not in ("quality_scores", "quality_judged")}
+    before = left()
+    docs = spark.createDataFrame([(1, "en", "a b"), (2, "en", "b c")], "doc_id int, lang string, text string")
+    assert quality.quality(docs, docs.select("text"), shards=2).count() == 2
+    assert left() == before
+
+
 def test_quality_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, "en", "a b", 5), (1, "en", "a b", 5), (None, None, "c", 5), (2, "en", "", 5)], "doc_id int, lang string, text string, key int")
     trusted = spark.createDataFrame([("a b",)], "text string")
