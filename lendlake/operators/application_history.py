@@ -26,16 +26,19 @@ _LATEST_ORDER = ("event_time", "decision_status", "approved_amount") + tuple(
     if c not in ("application_id", "event_time", "decision_status", "approved_amount"))
 
 
-def _latest_struct() -> F.Column:
-    return F.max(F.struct(*[F.col(c) for c in _LATEST_ORDER]))
+def _latest_struct(columns: list[str] | tuple[str, ...] = _LATEST_ORDER) -> F.Column:
+    return F.max(F.struct(*[F.col(c) for c in _LATEST_ORDER if c in columns]))
 
 
 def application_latest_status(apps: DataFrame) -> DataFrame:
-    """Each application's most recent event row plus its number of events (n_events)."""
+    """Each application's most recent event row plus its number of events (n_events).
+
+    ``apps`` may leave out columns from the end of the tie-break order; the others come out the same.
+    """
     latest = (apps.where(F.col("application_id").isNotNull())
               .groupBy("application_id")
-              .agg(_latest_struct().alias("_row"), F.count(F.lit(1)).alias("n_events")))
-    cols = [F.col("application_id")] + [F.col(f"_row.{c}").alias(c) for c in APPLICATION_COLUMNS[1:]]
+              .agg(_latest_struct(apps.columns).alias("_row"), F.count(F.lit(1)).alias("n_events")))
+    cols = [F.col("application_id")] + [F.col(f"_row.{c}").alias(c) for c in APPLICATION_COLUMNS[1:] if c in apps.columns]
     return latest.select(*cols, "n_events")
 
 
