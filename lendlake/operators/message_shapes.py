Field profile reads each value's type once

Symptom: message_field_profile took 1953 CPU seconds a GB on 0.03 GB of payloads, nearly all in the walk through each payload.
Evidence: Thread samples showed a third of the time in array_union comparing structs pair by pair. The type of a value was worked out anew for every type it was compared with, up to five times.
Fix: The type name is read once and looked up in a map. Found paths are kept as text with their type, which array_union looks up by hash, and are split again after counting.
Effect: at 1 GB of input CPU 829 -> 696 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 69 -> 56 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4101 -> 3273 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.46 GB, longest task 155 -> 131 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 848 -> 682 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 69 -> 55 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,6 +17,9 @@ from lendlake.sinks.files import staged
 #: Levels of nesting that are read in one go; deeper messages go on by themselves.
 LEVELS = 4
 
+#: JSON types by the name of a variant's type up to its contents; all other names are of numbers.
+_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
 
 def field_paths(kind: DataType, path: str = "") -> Iterator[str]:
     """The paths of all fields, objects, arrays and elements in a schema."""
@@ -30,9 +33,9 @@ def field_paths(kind: DataType, path: str = "") -> Iterator[str]:
 
 
 def _json_type(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    named = F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
-    return named.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").otherwise("number")
+    # Looked up rather than compared name by name, as each comparison would read the value again.
+    names = F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])
+    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
 
 def _inside(node: Column) -> Column:
@@ -58,12 +61,13 @@ def message_field_profile(records: DataFrame) -> DataFrame:
     keep_last_of_repeated_names(records)
     parsed = with_computed_once(records, [], parse_object(decode_utf8("value")), "value").where("value is not null")
     top = F.struct(F.lit(None).cast("string").alias("path"), F.lit("object").alias("json_type"), "value")
-    none = F.array().cast("array<struct<path:string,json_type:string>>")
+    none = F.array().cast("array<string>")
     rows, done = parsed.select(F.array(top).alias("nodes"), none.alias("found")), None
     while True:
         for _ in range(LEVELS):
             rows = with_computed_once(rows, ["found"], F.flatten(F.transform("nodes", _inside)), "inside")
-            seen = F.transform("inside", lambda n: F.struct(n["path"], n["json_type"]))
+            # As text, which array_union looks up by hash; structs it compares pair by pair.
+            seen = F.transform("inside", lambda n: F.concat(n["json_type"], F.lit(" "), n["path"]))
             rows = rows.select(F.filter("inside", lambda n: n["json_type"].isin("object", "array")).alias("nodes"),
                                F.array_union("found", seen).alias("found"))
         rows = staged(rows, "message_fields")
@@ -72,8 +76,10 @@ def message_field_profile(records: DataFrame) -> DataFrame:
         rows = rows.where(F.size("nodes") > 0)
         if rows.isEmpty():
             break
-    return (done.select(F.explode("found").alias("of")).groupBy("of.path", "of.json_type").agg(F.count(F.lit(1)).alias("n_records"))
-            .withColumn("is_known", F.col("path").isin(list(field_paths(MESSAGE_SCHEMA)))))
+    counts = done.select(F.explode("found").alias("of")).groupBy("of").agg(F.count(F.lit(1)).alias("n_records"))
+    path = F.substr("of", F.instr("of", " ") + 1)
+    return counts.select(path.alias("path"), F.substring_index("of", " ", 1).alias("json_type"), "n_records",
+                         path.isin(list(field_paths(MESSAGE_SCHEMA))).alias("is_known"))
 
 
 def document_sets(records: DataFrame, least_records: int = 10, least_per_mille: int = 1) -> DataFrame:

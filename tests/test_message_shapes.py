@@ -8,7 +8,9 @@ from itertools import combinations
 
 import pytest
 
-from lendlake.operators.message_shapes import document_sets, field_paths, message_field_profile
+from pyspark.sql import functions as F
+
+from lendlake.operators.message_shapes import _json_type, document_sets, field_paths, message_field_profile
 from lendlake.schemas import MESSAGE_SCHEMA
 from lendlake.sources.tables import read_topic
 from tests import message_model as mm
@@ -57,6 +59,20 @@ def test_field_profile_of_made_up_payloads(spark):
     assert {tuple(r) for r in message_field_profile(records).collect()} == _profile(values)
 
 
+def test_type_of_a_value_is_read_once(spark):
+    assert str(_json_type(F.col("value"))).count("schema_of_variant") == 1
+
+
+def test_field_profile_of_all_kinds_of_values(spark):
+    # Made-up payloads: every type, a name with a space, a redelivery and a missing payload.
+    values = [b'{"a b": [1, 1.5, 1e300, 12345678901234567890123, -0, "OBJECT", "", true, null, {}, []]}'] * 2 + [None, b"", b"{}"]
+    records = spark.createDataFrame([(v,) for v in values], "value binary")
+    found = {tuple(r) for r in message_field_profile(records).collect()}
+    kinds = {"number", "string", "boolean", "null", "object", "array"}
+    assert found == {("a b", "array", 2, False)} | {("a b[]", kind, 2, False) for kind in kinds}
+    assert message_field_profile(records.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_profile_and_sets_of_the_topic(spark, data_root, folder):
     records = read_topic(spark, f"{data_root}/{folder}")
