@@ -345,19 +345,23 @@ def customer_exposure_at_application(apps: DataFrame) -> DataFrame:
             .groupBy("customer_id", "application_id")
             .agg(F.min("event_time").alias("filed_at"),
                  F.min(F.when(granted, F.struct("event_time", (-F.col("approved_amount").cast("bigint")).alias("owed")))).alias("grant")))
-    filed = each.select("customer_id", "application_id", "filed_at", ntz_seconds("filed_at").alias("at"),
-                        F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("amount"))
-    grants = each.where("grant is not null").select(
-        "customer_id", F.lit(None).cast("string").alias("application_id"), F.lit(None).cast("timestamp_ntz").alias("filed_at"),
-        ntz_seconds("grant.event_time").alias("at"), F.lit(1).alias("n"), (-F.col("grant.owed")).alias("amount"))
-    events = filed.unionByName(grants).withColumn("hour", F.floor(F.col("at") / 3600))
+    event = lambda app, filed_at, at, amount: F.struct(
+        app.alias("application_id"), filed_at.alias("filed_at"), ntz_seconds(at).alias("at"), amount.alias("amount"))
+    nothing, amount = F.lit(None), -F.col("grant.owed")
+    # An application granted when it is filed is one event, one granted later two.
+    at_once = F.col("grant.event_time") == F.col("filed_at")
+    both = F.array(event(F.col("application_id"), F.col("filed_at"), F.col("filed_at"), F.when(at_once, amount)),
+                   F.when(~at_once, event(nothing.cast("string"), nothing.cast("timestamp_ntz"), F.col("grant.event_time"), amount)))
+    events = (each.select("customer_id", F.explode(F.array_compact(both)).alias("event")).select("customer_id", "event.*")
+              .withColumn("hour", F.floor(F.col("at") / 3600)))
     earlier = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (events.groupBy("customer_id", "hour").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
-             .select("customer_id", "hour", F.sum("n").over(earlier).alias("hours_n"), F.sum("amount").over(earlier).alias("hours_amount")))
+    hours = (events.groupBy("customer_id", "hour").agg(F.count("amount").alias("n"), F.sum("amount").alias("amount"))
+             .select("customer_id", "hour", F.sum("n").over(earlier).alias("hours_n"), F.sum("amount").over(earlier).alias("hours_amount"))
+             .where("hours_n > 0"))
     within = Window.partitionBy("customer_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     total = lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    return (events.withColumns({"_n": F.sum("n").over(within), "_amount": F.sum("amount").over(within)})
-            .where("application_id is not null").join(hours, ["customer_id", "hour"])
+    return (events.withColumns({"_n": F.count("amount").over(within), "_amount": F.sum("amount").over(within)})
+            .where("application_id is not null").join(hours, ["customer_id", "hour"], "left")
             .select("customer_id", "application_id", "filed_at", total("_n", "hours_n").alias("n_prior_approvals"),
                     total("_amount", "hours_amount").alias("prior_approved")))
 
